@@ -155,7 +155,7 @@ _MONTHS = [
 
 def _valid_date_year(y: Column, m: Column, d: Column) -> Column:
     """``y`` when (y, m, d) is a real calendar date with year >= 1, else null."""
-    date = F.try_to_date(F.format_string("%04d-%02d-%02d", y, m, d), F.lit("yyyy-MM-dd"))
+    date = F.try_to_date(F.format_string("%04d-%02d-%02d", y, m, d), "yyyy-MM-dd")
     return F.when((y >= 1) & (m >= 1) & (m <= 12) & (d >= 1) & date.isNotNull(), y)
 
 

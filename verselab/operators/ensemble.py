@@ -91,28 +91,25 @@ def blended(aligned_vectors: DataFrame, k: int | Column, weights=P.BLEND_WEIGHTS
     )
 
 
-def label_names(class_labels: DataFrame) -> Column:
-    """Scalar subquery: the genre names ordered by label id, as one array."""
-    ordered = class_labels.agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("label_id", "genre"))), lambda s: s["genre"]
-        ).alias("names")
-    )
-    return ordered.scalar()
+def label_names(class_labels: DataFrame) -> list[str | None]:
+    """Genre names indexed by class id, read from the label map (one row per class)."""
+    rows = class_labels.select("label_id", "genre").collect()
+    ids = {int(r["label_id"]): r["genre"] for r in rows if r["label_id"] is not None}
+    size = max(ids) + 1 if ids else 0
+    return [ids.get(i) for i in range(size)]
 
 
-def class_count(class_labels: DataFrame) -> Column:
-    """Scalar subquery: the number of classes in the label map."""
-    return class_labels.agg(F.count(F.lit(1)).cast("int")).scalar()
+def names_array(names: list[str | None]) -> Column:
+    return F.array(*[F.lit(n).cast("string") for n in names])
 
 
-def genre_of(names: Column, label_id: Column) -> Column:
+def genre_of(names: list[str | None], label_id: Column) -> Column:
     """Genre name of a class id; null when the id has no entry."""
     idx = label_id.cast("int")
-    return F.when((label_id == idx.cast("double")) & (idx >= 0), F.get(names, idx))
+    return F.when((label_id == idx.cast("double")) & (idx >= 0), F.get(names_array(names), idx))
 
 
-def rank_probabilities(probs: DataFrame, names: Column, vector: str = "probabilities") -> DataFrame:
+def rank_probabilities(probs: DataFrame, names: list[str | None], vector: str = "probabilities") -> DataFrame:
     """K rows per song: rank by probability (ties by label id), genre, flag for the vote."""
     ranked = probs.select(
         "song_id", "vote", F.posexplode(P.ranked_classes(vector)).alias("pos", "cls")
