@@ -47,28 +47,29 @@ def default_year(spark: SparkSession, data_dir: str, default: int = R.DEFAULT_YE
     return parsed_requests(_requests(spark, data_dir), default).select("request_id", "year")
 
 
-_JSON_OK = "(json_valid(body) AND json_type(body) = 'OBJECT')"
 _RAW_YEAR_SQL = f"""CASE
   WHEN route <> '/api/classify' THEN {integer_text_sql('year')}
-  WHEN NOT coalesce({_JSON_OK}, false) THEN NULL
-  WHEN json_type(body, '$.year') = 'VARCHAR' THEN {integer_text_sql("json_extract_string(body, '$.year')")}
-  WHEN json_type(body, '$.year') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-    THEN TRY_CAST(trunc(TRY_CAST(json_extract(body, '$.year') AS DOUBLE)) AS INTEGER)
+  WHEN json_type(j, '$.year') = 'VARCHAR' THEN {integer_text_sql("json_extract_string(j, '$.year')")}
+  WHEN json_type(j, '$.year') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    THEN TRY_CAST(trunc(TRY_CAST(json_extract(j, '$.year') AS DOUBLE)) AS INTEGER)
 END"""
-_LYRICS_SQL = f"""CASE
+_LYRICS_SQL = """CASE
   WHEN route <> '/api/classify' THEN lyrics
-  WHEN coalesce({_JSON_OK}, false) AND json_type(body, '$.lyrics') = 'VARCHAR'
-    THEN json_extract_string(body, '$.lyrics')
+  WHEN json_type(j, '$.lyrics') = 'VARCHAR' THEN json_extract_string(j, '$.lyrics')
 END"""
-PARSED_REQUESTS_SQL = f"""
-SELECT request_id, route, lyrics AS form_lyrics, body, ({_LYRICS_SQL}) AS text,
-       coalesce(({_RAW_YEAR_SQL}), 2025) AS year,
-       CASE WHEN route = '/api/classify' AND NOT coalesce({_JSON_OK}, false) THEN 'invalid json'
-            WHEN ({_LYRICS_SQL}) IS NULL OR {trim_sql(f'({_LYRICS_SQL})')} = '' THEN 'No lyrics provided'
+# j is the body when it parses as a JSON object, else null
+REQUEST_FIELDS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (request_id) * FROM score_requests),
+v AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS valid_body FROM d),
+o AS (SELECT *, CASE WHEN json_type(valid_body) = 'OBJECT' THEN valid_body END AS j FROM v),
+t AS (SELECT request_id, route, j, ({_LYRICS_SQL}) AS text, coalesce(({_RAW_YEAR_SQL}), 2025) AS year FROM o)
+SELECT request_id, text, year,
+       CASE WHEN route = '/api/classify' AND j IS NULL THEN 'invalid json'
+            WHEN text IS NULL OR {trim_sql('text')} = '' THEN 'No lyrics provided'
        END AS error
-FROM (SELECT DISTINCT ON (request_id) * FROM score_requests)
+FROM t
 """
-DEFAULT_YEAR_SQL = f"SELECT request_id, year FROM ({PARSED_REQUESTS_SQL})"
+DEFAULT_YEAR_SQL = f"SELECT request_id, year FROM ({REQUEST_FIELDS_SQL})"
 
 
 def reject_blank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def reject_blank(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECT_BLANK_SQL = f"""
 SELECT request_id, (text IS NULL OR {trim_sql('text')} = '') AS rejected,
        CASE WHEN text IS NULL OR {trim_sql('text')} = '' THEN 'No lyrics provided' END AS reason
-FROM ({PARSED_REQUESTS_SQL})
+FROM ({REQUEST_FIELDS_SQL})
 """
 
 

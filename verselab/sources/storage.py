@@ -53,3 +53,11 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out = p.getFileSystem(conf).create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()

@@ -33,10 +33,15 @@ CONTRIBUTION_COLUMNS = [
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over a table; a table stored as one file is read through its folder."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if not storage.is_directory(spark, path):
+        folder, _, file_name = path.rpartition("/")
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return reader.parquet(path)
 
 
 def _folders(spark: SparkSession, purpose: str, sink_path: str | None, checkpoint_path: str | None) -> tuple[str, str]:
