@@ -46,9 +46,16 @@ def collapse_ws(c: Column | str) -> Column:
     return F.regexp_replace(_text(c), f"[{WS}]+", " ")
 
 
+def spaces_only(c: Column | str) -> Column:
+    """Every Unicode whitespace character replaced by a plain space (a per-character map)."""
+    return F.translate(_text(c), WS_CHARS, " " * len(WS_CHARS))
+
+
 def word_count(c: Column | str) -> Column:
     """Number of maximal runs of non-whitespace characters; null and blank give 0."""
-    return F.coalesce(F.regexp_count(_text(c), F.lit(f"[^{WS}]+")), F.lit(0)).cast("int")
+    # mapping whitespace to spaces first keeps the regex a one-character class, which the
+    # JVM matches several times faster than the full Unicode whitespace class
+    return F.coalesce(F.regexp_count(spaces_only(c), F.lit("[^ ]+")), F.lit(0)).cast("int")
 
 
 def is_blank(c: Column | str) -> Column:
@@ -270,5 +277,6 @@ def tokenize(c: Column | str) -> Column:
 
 def remove_stop_words(tokens: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """Drop stop words (case-insensitively), keeping order and repeats."""
-    stops = F.array(*[F.lit(w.lower()) for w in sorted(set(stop_words))])
-    return F.filter(_text(tokens), lambda w: ~F.array_contains(stops, F.lower(w)))
+    # a literal IN list becomes a hash-set lookup per token
+    stops = sorted({w.lower() for w in stop_words})
+    return F.filter(_text(tokens), lambda w: ~F.lower(w).isin(*stops))

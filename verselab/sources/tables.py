@@ -108,9 +108,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer partitions than cores.
+
+    A table stored as a few large row groups scans in a few tasks, which leaves most cores idle
+    for the CPU-heavy text work that follows. Large tables already have many more partitions
+    than cores, so for them this is a no-op and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of ``data_dir`` as Parquet with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
 
 
 def read_table_as_read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
