@@ -163,6 +163,11 @@ def ensemble_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.confusion_cells(long, "model")
 
 
+ENSEMBLE_CONFUSION_SQL = f"""
+SELECT 'ensemble' AS model, label, {_VOTE_SQL} AS prediction, count(*) AS rows
+FROM ({ALIGNED_SQL}) GROUP BY ALL
+"""
+
 ENSEMBLE_REPORT_SQL = f"""
 WITH v AS (SELECT *, {_VOTE_SQL} AS vote FROM ({ALIGNED_SQL})),
 l AS (SELECT 'random_forest' AS model, label, rf_prediction AS prediction FROM v
