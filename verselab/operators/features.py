@@ -80,11 +80,16 @@ def idf(df_col: Column, n: Column) -> Column:
     return F.log((n + F.lit(1.0)) / (df_col + F.lit(1.0)))
 
 
-def term_counts(docs: DataFrame, carry: tuple[str, ...] = (), vocab: Vocabulary | None = None) -> DataFrame:
-    """(song_id, *carry, term, count, df) for vocabulary terms; ``vocab`` defaults to docs' own."""
+def vocabulary_counts(occurrences: DataFrame, vocab: Vocabulary, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(song_id, *carry, term, count, df) for the occurrences of vocabulary terms."""
+    return occurrences.join(vocab.terms.select("term", "df"), "term").select("song_id", *carry, "term", "count", "df")
+
+
+def term_counts(docs: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, Vocabulary]:
+    """Vocabulary of ``docs`` and its per-song term counts, from one pass of term counting."""
     occ = term_occurrences(docs, carry)
-    vocab = vocab or vocabulary(docs, occ)
-    return occ.join(vocab.terms.select("term", "df"), "term").select("song_id", *carry, "term", "count", "df")
+    vocab = vocabulary(docs, occ)
+    return vocabulary_counts(occ, vocab, carry), vocab
 
 
 def tf_idf(counts: DataFrame, n: Column, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -291,17 +291,32 @@ QUALITY_REPORT_SQL = _quality_sql("lyric_corpus") + "\nUNION ALL" + _quality_sql
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and data columns after loading, merging and cleaning."""
+    """Rows and data columns after loading, merging and cleaning.
+
+    One aggregation per table: the base corpus is counted as loaded and as cleaned in the same
+    pass, and the merged count is the sum of the two inputs (the merge is a union of all rows).
+    """
     base = read_table(spark, data_dir, "lyric_corpus")
     contributed = read_table(spark, data_dir, "contributed_songs")
-    return PR.stage_rows(
-        [
-            ("base_loaded", base, len(base.columns) - 1),
-            ("contributed_loaded", contributed, len(contributed.columns) - 1),
-            ("merged", _merged(spark, data_dir), len(CORE_COLUMNS)),
-            ("cleaned", C.prepare_corpus(base), len(CORE_COLUMNS) + 2),
-        ]
+    complete = F.lit(True)
+    for c in CORE_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    contributed_rows = contributed.agg(F.count(F.lit(1))).scalar()
+    totals = base.agg(F.count(F.lit(1)).alias("loaded"), F.count_if(complete).alias("cleaned")).withColumn(
+        "contributed", contributed_rows
+    )
+    base_cols = len(base.columns) - 1
+    contributed_cols = len(contributed.columns) - 1
+    def stage(name, rows, columns):
+        return F.struct(F.lit(name).alias("stage"), rows.alias("rows"), F.lit(columns).alias("columns"))
+
+    stages = F.array(
+        stage("base_loaded", F.col("loaded"), base_cols),
+        stage("contributed_loaded", F.col("contributed"), contributed_cols),
+        stage("merged", F.col("loaded") + F.col("contributed"), len(CORE_COLUMNS)),
+        stage("cleaned", F.col("cleaned"), len(CORE_COLUMNS) + 2),
     )
+    return totals.select(F.inline(stages)).select("stage", "rows", F.col("columns").cast("int"))
 
 
 STAGE_COUNTS_SQL = f"""
