@@ -119,9 +119,16 @@ def feature_rows(weights: DataFrame, prepared: DataFrame, carry: tuple[str, ...]
     return term_rows.unionByName(extra)
 
 
-def top_terms_per_group(weights: DataFrame, group: str = "genre", k: int = 20) -> DataFrame:
-    """Per group, the k terms with the largest summed weight (ties by term)."""
-    summed = weights.groupBy(group, "term").agg(F.sum("tf_idf").alias("weight"))
+def top_terms_per_group(counts: DataFrame, n: Column, group: str = "genre", k: int = 20) -> DataFrame:
+    """Per group, the k terms with the largest summed TF-IDF weight (ties by term).
+
+    A term's weight in a group is idf(term) times its summed integer count, which equals the
+    sum of its TF-IDF values but does not depend on the order of floating-point additions, so
+    equal weights stay exactly equal and the tie-break by term is stable.
+    """
+    summed = counts.groupBy(group, "term").agg(F.sum("count").alias("_count"), F.first("df").alias("_df"))
+    weight = F.col("_count") * idf(F.col("_df").cast("double"), n.cast("double"))
+    summed = summed.select(group, "term", weight.alias("weight"))
     w = Window.partitionBy(group).orderBy(F.desc("weight"), F.asc("term"))
     ranked = summed.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select(group, "rank", "term", "weight")

@@ -201,6 +201,15 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, present boolean")
 
 
+REQUIRE_COLUMNS_SQL = """
+SELECT t.table_name, c.column_name,
+       EXISTS (SELECT 1 FROM information_schema.columns i
+               WHERE i.table_name = t.table_name AND i.column_name = c.column_name) AS present
+FROM (VALUES ('lyric_corpus', 1), ('contributed_songs', 2), ('fetched_songs', 3)) t(table_name, o)
+CROSS JOIN (VALUES ('artist_name'), ('track_name'), ('release_date'), ('genre'), ('lyrics')) c(column_name)
+"""
+
+
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.merge_corpora(read_table(spark, data_dir, "lyric_corpus"), read_table(spark, data_dir, "contributed_songs"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from verselab.functions import text
 from verselab.operators import corpus as C
+from verselab.plans.sql_text import clean_footer_sql, clean_strict_sql, extract_year_sql, trim_sql, word_count_sql
 from verselab.sources import storage
 from verselab.sources.tables import read_table
 
@@ -28,6 +29,9 @@ def clean_footer(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fetched(spark, data_dir).select("fetch_id", text.clean_footer("lyrics").alias("clean"))
 
 
+CLEAN_FOOTER_SQL = f"SELECT fetch_id, {clean_footer_sql('lyrics')} AS clean FROM fetched_songs"
+
+
 def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year from the song's mixed-format date, falling back to the album's date."""
     df = _fetched(spark, data_dir)
@@ -38,6 +42,14 @@ def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EXTRACT_YEAR_SQL = f"""
+SELECT fetch_id, song_year, album_year, coalesce(song_year, album_year) AS year FROM (
+  SELECT fetch_id, {extract_year_sql('release_date')} AS song_year,
+         {extract_year_sql('album.release_date')} AS album_year
+  FROM fetched_songs)
+"""
+
+
 def strict_year(spark: SparkSession, data_dir: str, as_of_year: int = 2025) -> DataFrame:
     """Year only when the date is exactly four digits, else the current year."""
     return _fetched(spark, data_dir).select("fetch_id", text.strict_year("release_date", as_of_year).alias("year"))
@@ -85,6 +97,15 @@ def min_words_filter(spark: SparkSession, data_dir: str, minimum: int = 20) -> D
     return counted.where((F.col("raw_words") >= minimum) & (F.col("clean_words") >= minimum))
 
 
+MIN_WORDS_FILTER_SQL = f"""
+SELECT fetch_id, raw_words, clean_words FROM (
+  SELECT fetch_id, CAST({word_count_sql('lyrics')} AS INTEGER) AS raw_words,
+         CAST({word_count_sql(clean_strict_sql('lyrics'))} AS INTEGER) AS clean_words
+  FROM fetched_songs WHERE lyrics IS NOT NULL)
+WHERE raw_words >= 20 AND clean_words >= 20
+"""
+
+
 def popularity_rank(partition: str = "artist_name") -> Column:
     """Position within the artist by pageviews (nulls last), ties by fetch id."""
     w = Window.partitionBy(partition).orderBy(F.desc_nulls_last("pageviews"), F.asc("fetch_id"))
@@ -135,6 +156,21 @@ def collect_api_songs(spark: SparkSession, data_dir: str, table_path: str | None
     return spark.read.parquet(path).select(*CONTRIBUTED_ROW_COLUMNS)
 
 
+_RANKED_SQL = """
+SELECT *, row_number() OVER (PARTITION BY artist_name ORDER BY pageviews DESC NULLS LAST, fetch_id) AS pos
+FROM fetched_songs
+"""
+
+COLLECT_API_SONGS_SQL = f"""
+SELECT fetch_id, {trim_sql('artist_name')} AS artist_name, {trim_sql('title')} AS track_name,
+       CASE WHEN regexp_full_match(release_date, '[0-9]{{4}}') THEN CAST(release_date AS INTEGER) ELSE 2025 END
+         AS release_date,
+       'k-pop' AS genre, c AS lyrics
+FROM (SELECT *, {clean_strict_sql('lyrics')} AS c FROM ({_RANKED_SQL}) WHERE pos <= 50 AND lyrics IS NOT NULL)
+WHERE {word_count_sql('lyrics')} >= 20 AND {word_count_sql('c')} >= 20
+"""
+
+
 def artist_songs(fetched: DataFrame, quota: int = 25, genre: str = "K-pop") -> DataFrame:
     """K-pop corpus rows: top ``quota`` per artist, language filter, years, footer cleaning, dedup."""
     top = top_per_artist(fetched, quota)
@@ -164,6 +200,21 @@ def collect_artist_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return artist_songs(_fetched(spark, data_dir))
 
 
+COLLECT_ARTIST_SONGS_SQL = f"""
+WITH k AS (
+  SELECT fetch_id, artist_name, title AS track_name,
+         coalesce({extract_year_sql('release_date')}, {extract_year_sql('album.release_date')}, 0) AS release_date,
+         'K-pop' AS genre, {clean_footer_sql('lyrics')} AS lyrics, pageviews
+  FROM ({_RANKED_SQL})
+  WHERE pos <= 25 AND title IS NOT NULL AND lyrics IS NOT NULL AND lyrics <> ''
+    AND (regexp_matches(lyrics, '[가-힣]') OR language IN ('ko', 'en')))
+SELECT fetch_id, artist_name, track_name, release_date, genre, lyrics FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_name, track_name
+                               ORDER BY pageviews DESC NULLS LAST, fetch_id) AS keep
+  FROM k) WHERE keep = 1
+"""
+
+
 def collection_summary(rows: DataFrame) -> DataFrame:
     """Songs, distinct artists, first and last year of collected rows."""
     return rows.agg(

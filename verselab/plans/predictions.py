@@ -212,6 +212,17 @@ def probability_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("song_id", "model", F.map_from_arrays(E.names_array(names), vector).alias("probabilities"))
 
 
+PROBABILITY_MAP_SQL = f"""
+WITH names AS (SELECT list(genre ORDER BY label_id) AS names FROM class_labels)
+SELECT song_id, model,
+       map_from_entries(list_transform(range(0, {_k_sql()}), lambda i: struct_pack(
+           k := names[i + 1],
+           v := CASE WHEN model = 'gradient_boosting' THEN (CASE WHEN i = prediction THEN 1.0 ELSE 0.0 END)
+                     ELSE probability[i + 1] END))) AS probabilities
+FROM ({DISTINCT_SQL}) d, names
+"""
+
+
 def _aligned_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int, list]:
     names = E.label_names(_labels(spark, data_dir))
     aligned = E.align(_stored(spark, data_dir), with_vectors=True)
@@ -273,6 +284,18 @@ def soft_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _normalized(spark, data_dir, soft=True)[0].select("song_id", "probabilities")
 
 
+SOFT_BLEND_SQL = f"""
+WITH a AS (SELECT *, list_transform(list_slice(gbt_margins, 1, {_k_sql()}), lambda m: 1.0 / (1.0 + exp(-2.0 * m))) AS s
+           FROM ({ALIGNED_VECTORS_SQL})),
+b AS (SELECT song_id, list_transform(range(0, {_k_sql()}), lambda i: coalesce(
+          0.40 * rf_probability[i + 1] + 0.35 * (s[i + 1] / list_sum(s)) + 0.25 * lr_probability[i + 1], 0.0))
+          AS blended FROM a)
+SELECT song_id, CASE WHEN list_sum(blended) > 0 THEN list_transform(blended, lambda x: x / list_sum(blended))
+                     ELSE blended END AS probabilities
+FROM b
+"""
+
+
 def rank_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class per aligned song, ranked by normalised blended probability."""
     probs, names = _normalized(spark, data_dir)

@@ -14,7 +14,7 @@ from verselab.functions import requests as R
 from verselab.functions import text
 from verselab.ml.bundle import GenreBundle
 from verselab.plans import models
-from verselab.plans.sql_text import integer_text_sql, trim_sql
+from verselab.plans.sql_text import integer_text_sql, trim_sql, word_count_sql
 from verselab.sources.tables import read_table
 
 CLASSIFY_COLUMNS = [
@@ -108,6 +108,14 @@ def request_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return framed_requests(parsed_requests(_requests(spark, data_dir)))
 
 
+REQUEST_FRAME_SQL = f"""
+SELECT request_id, CAST(NULL AS VARCHAR) AS artist_name, CAST(NULL AS VARCHAR) AS track_name,
+       CAST(year AS VARCHAR) AS release_date, 'unknown' AS genre, text AS lyrics, year,
+       CAST({word_count_sql('text')} AS INTEGER) AS text_length
+FROM ({REQUEST_FIELDS_SQL}) WHERE error IS NULL
+"""
+
+
 def classify_parsed(parsed: DataFrame, bundle: GenreBundle) -> DataFrame:
     """Scores parsed requests in one pass; a request with an error gets only its error.
 
