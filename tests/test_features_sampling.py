@@ -31,8 +31,7 @@ def five_docs(spark):
 
 def test_vocabulary_and_idf_worked_case(spark):
     docs = FE.filtered_tokens(five_docs(spark))
-    vocab = FE.vocabulary(docs, FE.term_occurrences(docs))
-    counts = FE.term_counts(docs, vocab=vocab)
+    counts, vocab = FE.term_counts(docs)
     weights = {(r.song_id, r.term): r.tf_idf for r in FE.tf_idf(counts, vocab.documents).collect()}
     idf_three, idf_four = math.log(6 / 4), math.log(6 / 5)
     assert round(idf_three, 6) == 0.405465 and round(idf_four, 6) == 0.182322

@@ -35,6 +35,12 @@ def one_hot(prediction: Column | str, k: int | Column) -> Column:
     return F.transform(class_ids(k), lambda i: F.when(i == p, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
+def slots(vector: Column | str, k: int | Column) -> Column:
+    """Exactly ``k`` values: slot i of the vector, null where the vector is shorter."""
+    v = _col(vector)
+    return F.transform(class_ids(k), lambda i: F.get(v, i))
+
+
 def first_slots(vector: Column | str, k: int | Column) -> Column:
     """The first ``k`` slots of a probability array (drops the unused unseen-class slot)."""
     return F.slice(_col(vector), 1, _k(k))

@@ -10,13 +10,15 @@ of fitting again.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verselab.functions import probabilities as P
 from verselab.functions.text import strip_ws
-from verselab.ml.bundle import MODEL_NAMES, GenreBundle, fit_bundle
+from verselab import __version__
+from verselab.ml.bundle import MODEL_NAMES, PRESETS, GenreBundle, fit_bundle
 from verselab.operators import corpus as C
 from verselab.operators import ensemble as E
 from verselab.operators import metrics as M
@@ -72,7 +74,8 @@ TRAINING_SETS = {
 
 def bundle_path(spark: SparkSession, data_dir: str, training_set: str = "base", preset: str = "full") -> str:
     _, tables = TRAINING_SETS[training_set]
-    signature = f"{_input_signature(spark, data_dir, tables)}|{training_set}|{preset}"
+    settings = json.dumps(PRESETS[preset], sort_keys=True)
+    signature = f"{_input_signature(spark, data_dir, tables)}|{training_set}|{preset}|{settings}|{__version__}"
     key = hashlib.sha1(signature.encode("utf-8")).hexdigest()[:20]
     return storage.stable_folder(spark, "bundles", f"{training_set}-{preset}-{key}")
 

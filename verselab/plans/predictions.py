@@ -206,19 +206,20 @@ def probability_map(spark: SparkSession, data_dir: str) -> DataFrame:
     names = E.label_names(_labels(spark, data_dir))
     k = len(names)
     d = _distinct(spark, data_dir)
-    vector = F.when(F.col("model") == "gradient_boosting", P.one_hot(F.col("prediction"), k)).otherwise(
-        P.first_slots("probability", k)
-    )
+    # one value per class; a stored vector shorter than K gives null for the missing classes
+    stored = F.when(F.col("probability").isNotNull(), P.slots(F.col("probability"), k))
+    vector = F.when(F.col("model") == "gradient_boosting", P.one_hot(F.col("prediction"), k)).otherwise(stored)
     return d.select("song_id", "model", F.map_from_arrays(E.names_array(names), vector).alias("probabilities"))
 
 
 PROBABILITY_MAP_SQL = f"""
 WITH names AS (SELECT list(genre ORDER BY label_id) AS names FROM class_labels)
 SELECT song_id, model,
+       CASE WHEN model <> 'gradient_boosting' AND probability IS NULL THEN NULL ELSE
        map_from_entries(list_transform(range(0, {_k_sql()}), lambda i: struct_pack(
            k := names[i + 1],
            v := CASE WHEN model = 'gradient_boosting' THEN (CASE WHEN i = prediction THEN 1.0 ELSE 0.0 END)
-                     ELSE probability[i + 1] END))) AS probabilities
+                     ELSE probability[i + 1] END))) END AS probabilities
 FROM ({DISTINCT_SQL}) d, names
 """
 
