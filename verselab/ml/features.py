@@ -33,6 +33,7 @@ from verselab.operators import features as FE
 from verselab.sources import csv_io, storage
 
 TOKENS = "filtered_words"
+BROADCAST_LIMIT_BYTES = 64 << 20
 
 
 def with_tokens(df: DataFrame, lyrics: str = "lyrics") -> DataFrame:
@@ -58,6 +59,10 @@ class FeatureStages:
     def num_classes(self) -> int:
         return len(self.labels)
 
+    def vocabulary_bytes(self) -> int:
+        """Approximate in-memory size of the (term, idf) table."""
+        return sum(len(t.encode("utf-8")) + 32 for t in self.vocabulary)
+
     # --- MLlib stages ------------------------------------------------------------------------
 
     def indexer(self, output: str = "label") -> StringIndexerModel:
@@ -150,8 +155,11 @@ def long_features(stages: FeatureStages, prepared: DataFrame, carry: tuple[str,
     keep = ("label", *carry)
     docs = FE.filtered_tokens(labelled).select("song_id", *keep, "filtered_words")
     occ = FE.term_occurrences(docs, keep)
-    # the vocabulary has a proven bound (the vocabulary size cap)
-    vocab = F.broadcast(stages.vocabulary_frame(spark).select("term", "idf"))
+    vocab = stages.vocabulary_frame(spark).select("term", "idf")
+    # the vocabulary is on the driver, so its size is known exactly; above the limit the join
+    # is left to the planner (a size-checked broadcast or a skew-aware sort-merge join)
+    if stages.vocabulary_bytes() <= BROADCAST_LIMIT_BYTES:
+        vocab = F.broadcast(vocab)
     weights = occ.join(vocab, "term").select(
         "song_id", *keep, "term", (F.col("count") * F.col("idf")).alias("tf_idf")
     )

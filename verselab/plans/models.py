@@ -72,17 +72,35 @@ TRAINING_SETS = {
 }
 
 
-def bundle_path(spark: SparkSession, data_dir: str, training_set: str = "base", preset: str = "full") -> str:
+def bundle_path(
+    spark: SparkSession, data_dir: str, training_set: str = "base", preset: str = "full", balance_target: int | None = None
+) -> str:
     _, tables = TRAINING_SETS[training_set]
-    settings = json.dumps(PRESETS[preset], sort_keys=True)
+    settings = json.dumps({"models": PRESETS[preset], "balance": balance_target}, sort_keys=True)
     signature = f"{_input_signature(spark, data_dir, tables)}|{training_set}|{preset}|{settings}|{__version__}"
     key = hashlib.sha1(signature.encode("utf-8")).hexdigest()[:20]
     return storage.stable_folder(spark, "bundles", f"{training_set}-{preset}-{key}")
 
 
-def bundle_for(spark: SparkSession, data_dir: str, training_set: str = "base", preset: str = "full") -> GenreBundle:
+def balanced_training(train: DataFrame, target: int) -> DataFrame:
+    """The training split balanced towards ``target`` rows per genre; each copy is its own row.
+
+    Only training rows are balanced, so no copy of a song can also sit in the test split.
+    """
+    balanced = S.balance_classes(train, target)
+    key = F.concat_ws("#", F.col("song_id").cast("string"), F.col("copy").cast("string"))
+    return balanced.withColumn("song_id", key).drop("copy")
+
+
+def bundle_for(
+    spark: SparkSession,
+    data_dir: str,
+    training_set: str = "base",
+    preset: str = "full",
+    balance_target: int | None = None,
+) -> GenreBundle:
     """Load the bundle for these inputs, fitting and saving it first if there is none."""
-    path = bundle_path(spark, data_dir, training_set, preset)
+    path = bundle_path(spark, data_dir, training_set, preset, balance_target)
     if path in _LOADED:
         return _LOADED[path]
     if storage.path_exists(spark, f"{path}/_COMPLETE"):
@@ -90,6 +108,8 @@ def bundle_for(spark: SparkSession, data_dir: str, training_set: str = "base", p
     else:
         rows_fn, _ = TRAINING_SETS[training_set]
         train = rows_fn(spark, data_dir).where(F.col("split") == "train")
+        if balance_target:
+            train = balanced_training(train, balance_target)
         bundle = fit_bundle(train, preset)
         bundle.save(path)
     _LOADED[path] = bundle
@@ -191,14 +211,20 @@ def _evaluate_scored(scored: DataFrame) -> DataFrame:
     return M.evaluate(_long(scored, with_vote=True), "model")
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str, preset: str = "full", report_path: str | None = None) -> DataFrame:
+def train_and_evaluate(
+    spark: SparkSession,
+    data_dir: str,
+    preset: str = "full",
+    report_path: str | None = None,
+    balance_target: int | None = None,
+) -> DataFrame:
     """The whole training job on the merged corpus, returning the hold-out metrics.
 
     Besides the saved bundle, it writes the label map, each model's confusion matrix, the
     class distribution and the stage row counts under ``report_path`` (a new work folder by
-    default).
+    default). With ``balance_target`` the training split (only) is balanced before fitting.
     """
-    bundle = bundle_for(spark, data_dir, "merged", preset)
+    bundle = bundle_for(spark, data_dir, "merged", preset, balance_target)
     scored = bundle.score(_labelled_test(spark, data_dir, bundle, "merged"))
     long = _long(scored.select("label", "rf_prediction", "gbt_prediction", "lr_prediction"), with_vote=True)
     report_root = report_path or storage.new_folder(spark, "training-report")
