@@ -138,3 +138,12 @@ def test_stream_class_counts_after_restarts_equal_batch_counts(spark, small_dir,
     got = {r.genre: r.songs for r in out.collect()}
     assert got == {r.genre: r["count"] for r in batch.collect()}
     assert all(isinstance(r.latest_entered_at, datetime) for r in out.collect())
+
+
+def test_prepare_reports_row_counts_from_the_same_pass(spark, small_dir):
+    obs = {}
+    rows = corpus.prepare_corpus(spark, small_dir, observations=obs).count()
+    from verselab.sources.tables import read_table
+
+    assert obs["cleaned"].get["rows"] == rows
+    assert obs["loaded"].get["rows"] == read_table(spark, small_dir, "lyric_corpus").count()

@@ -54,9 +54,15 @@ def derive_year(spark: SparkSession, data_dir: str) -> DataFrame:
 DERIVE_YEAR_SQL = f"SELECT song_id, release_date, {derive_year_sql('release_date')} AS year FROM lyric_corpus"
 
 
-def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Core columns of complete rows plus integer year and word count."""
-    return prepared_corpus(spark, data_dir)
+def prepare_corpus(spark: SparkSession, data_dir: str, observations: dict | None = None) -> DataFrame:
+    """Core columns of complete rows plus integer year and word count.
+
+    Pass a dict as ``observations`` to receive ``Observation`` objects named 'loaded' and
+    'cleaned'; once the result has been computed, ``observations['loaded'].get['rows']`` is the
+    row count as read and ``observations['cleaned'].get['rows']`` after cleaning, counted during
+    the same pass.
+    """
+    return prepared_corpus(spark, data_dir, observations)
 
 
 PREPARE_CORPUS_SQL = PREPARED_SQL
