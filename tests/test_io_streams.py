@@ -147,3 +147,12 @@ def test_prepare_reports_row_counts_from_the_same_pass(spark, small_dir):
 
     assert obs["cleaned"].get["rows"] == rows
     assert obs["loaded"].get["rows"] == read_table(spark, small_dir, "lyric_corpus").count()
+
+
+def test_command_line_runs_a_job_to_parquet(spark, small_dir, tmp_path):
+    from verselab.__main__ import available_jobs, main
+
+    assert {"class_distribution", "train_and_evaluate", "stream_classify"} <= set(available_jobs())
+    out = str(tmp_path / "out")
+    assert main(["class_distribution", small_dir, out]) == 0
+    assert spark.read.parquet(out).count() == corpus.class_distribution(spark, small_dir).count()

@@ -225,16 +225,19 @@ def train_and_evaluate(
     default). With ``balance_target`` the training split (only) is balanced before fitting.
     """
     bundle = bundle_for(spark, data_dir, "merged", preset, balance_target)
-    scored = bundle.score(_labelled_test(spark, data_dir, bundle, "merged"))
-    long = _long(scored.select("label", "rf_prediction", "gbt_prediction", "lr_prediction"), with_vote=True)
     report_root = report_path or storage.new_folder(spark, "training-report")
+    scored = bundle.score(_labelled_test(spark, data_dir, bundle, "merged"))
+    # the hold-out predictions are scored once and kept as a table; every report reads it
+    _long(scored.select("label", "rf_prediction", "gbt_prediction", "lr_prediction"), with_vote=True).write.mode(
+        "overwrite"
+    ).parquet(f"{report_root}/predictions")
+    long = spark.read.parquet(f"{report_root}/predictions")
     csv_io.write_csv(bundle.features.label_frame(spark).coalesce(1), f"{report_root}/label_map")
     M.confusion_cells(long, "model").write.mode("overwrite").parquet(f"{report_root}/confusion_matrix")
     rows = merged_rows(spark, data_dir)
+    counts = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     PR.class_distribution(rows).write.mode("overwrite").parquet(f"{report_root}/class_distribution")
-    PR.stage_rows(
-        [("prepared", rows, 7), ("train", rows.where(F.col("split") == "train"), 7), ("test", rows.where(F.col("split") == "test"), 7)]
-    ).write.mode("overwrite").parquet(f"{report_root}/stage_counts")
+    counts.write.mode("overwrite").parquet(f"{report_root}/stage_counts")
     report = M.evaluate(long, "model")
     return report.select(
         "model", F.col("rows").alias("test_rows"), "accuracy", "weighted_precision", "weighted_recall", "f1"
