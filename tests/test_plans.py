@@ -67,3 +67,17 @@ def test_scoring_has_no_python_and_only_the_dedup_shuffle(spark, mid_dir):
     assert keyed and all(s.startswith("hashpartitioning(request_id") for s in keyed)
     assert "SinglePartition" not in shuffles
     assert models.bundle_path(spark, mid_dir, "merged", "small")
+
+
+ALL_TABLE_JOBS = [
+    corpus.class_distribution, corpus.corpus_summary, corpus.stage_counts, corpus.merge_aligned_corpora,
+    corpus.null_profile, corpus.rule_baseline_report, sampling.balance_plan, sampling.balance_classes,
+    predictions.compare_models, predictions.probability_map, predictions.vote_blend_disagreements,
+    predictions.decode_labels, features.term_counts, features.index_labels, fetched.collect_api_songs,
+]
+
+
+@pytest.mark.parametrize("job", ALL_TABLE_JOBS, ids=[j.__name__ for j in ALL_TABLE_JOBS])
+def test_no_cartesian_products(spark, small_dir, job):
+    text = plan(job(spark, small_dir))
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text

@@ -208,11 +208,24 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REQUIRE_COLUMNS_SQL = """
-SELECT t.table_name, c.column_name,
+SELECT r.table_name, r.column_name,
        EXISTS (SELECT 1 FROM information_schema.columns i
-               WHERE i.table_name = t.table_name AND i.column_name = c.column_name) AS present
-FROM (VALUES ('lyric_corpus', 1), ('contributed_songs', 2), ('fetched_songs', 3)) t(table_name, o)
-CROSS JOIN (VALUES ('artist_name'), ('track_name'), ('release_date'), ('genre'), ('lyrics')) c(column_name)
+               WHERE i.table_name = r.table_name AND i.column_name = r.column_name) AS present
+FROM (VALUES ('lyric_corpus', 'artist_name'),
+       ('lyric_corpus', 'track_name'),
+       ('lyric_corpus', 'release_date'),
+       ('lyric_corpus', 'genre'),
+       ('lyric_corpus', 'lyrics'),
+       ('contributed_songs', 'artist_name'),
+       ('contributed_songs', 'track_name'),
+       ('contributed_songs', 'release_date'),
+       ('contributed_songs', 'genre'),
+       ('contributed_songs', 'lyrics'),
+       ('fetched_songs', 'artist_name'),
+       ('fetched_songs', 'track_name'),
+       ('fetched_songs', 'release_date'),
+       ('fetched_songs', 'genre'),
+       ('fetched_songs', 'lyrics')) r(table_name, column_name)
 """
 
 

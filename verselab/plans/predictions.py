@@ -213,14 +213,17 @@ def probability_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROBABILITY_MAP_SQL = f"""
-WITH names AS (SELECT list(genre ORDER BY label_id) AS names FROM class_labels)
+WITH d AS ({DISTINCT_SQL}),
+e AS (SELECT song_id, model, probability, unnest(range(0, {_k_sql()})) AS i,
+             CASE WHEN model = 'gradient_boosting' THEN 1.0 END AS one_hot_scale, prediction FROM d),
+v AS (SELECT song_id, model, probability, i,
+             (SELECT genre FROM class_labels c WHERE c.label_id = e.i) AS genre,
+             CASE WHEN model = 'gradient_boosting' THEN (CASE WHEN i = prediction THEN 1.0 ELSE 0.0 END)
+                  ELSE probability[i + 1] END AS p FROM e)
 SELECT song_id, model,
-       CASE WHEN model <> 'gradient_boosting' AND probability IS NULL THEN NULL ELSE
-       map_from_entries(list_transform(range(0, {_k_sql()}), lambda i: struct_pack(
-           k := names[i + 1],
-           v := CASE WHEN model = 'gradient_boosting' THEN (CASE WHEN i = prediction THEN 1.0 ELSE 0.0 END)
-                     ELSE probability[i + 1] END))) END AS probabilities
-FROM ({DISTINCT_SQL}) d, names
+       CASE WHEN model <> 'gradient_boosting' AND any_value(probability) IS NULL THEN NULL
+            ELSE map_from_entries(list(struct_pack(k := genre, v := p) ORDER BY i)) END AS probabilities
+FROM v GROUP BY song_id, model
 """
 
 
@@ -230,10 +233,10 @@ def _aligned_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int
     return aligned, len(names), names
 
 
-def blend_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted blend (0.40 forest, 0.35 boosted one-hot, 0.25 logistic) per aligned song."""
+def blend_probabilities(spark: SparkSession, data_dir: str, weights=P.BLEND_WEIGHTS) -> DataFrame:
+    """Weighted blend (default 0.40 forest, 0.35 boosted one-hot, 0.25 logistic) per aligned song."""
     aligned, k, _ = _aligned_vectors(spark, data_dir)
-    return E.blended(aligned, k).select("song_id", "blended")
+    return E.blended(aligned, k, weights).select("song_id", "blended")
 
 
 ALIGNED_VECTORS_SQL = """
@@ -260,15 +263,17 @@ FROM ({ALIGNED_VECTORS_SQL})
 BLEND_PROBABILITIES_SQL = f"SELECT song_id, blended FROM ({BLENDED_SQL})"
 
 
-def _normalized(spark: SparkSession, data_dir: str, soft: bool = False) -> tuple[DataFrame, list]:
+def _normalized(
+    spark: SparkSession, data_dir: str, soft: bool = False, weights=P.BLEND_WEIGHTS
+) -> tuple[DataFrame, list]:
     aligned, k, names = _aligned_vectors(spark, data_dir)
-    b = E.with_vote(E.blended(aligned, k, soft=soft))
+    b = E.with_vote(E.blended(aligned, k, weights, soft=soft))
     return b.withColumn("probabilities", P.normalize("blended")), names
 
 
-def normalize_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_probabilities(spark: SparkSession, data_dir: str, weights=P.BLEND_WEIGHTS) -> DataFrame:
     """Blended probabilities scaled to sum to one (all-zero vectors stay zero)."""
-    return _normalized(spark, data_dir)[0].select("song_id", "probabilities")
+    return _normalized(spark, data_dir, weights=weights)[0].select("song_id", "probabilities")
 
 
 NORMALIZED_SQL = f"""
@@ -280,9 +285,9 @@ FROM ({BLENDED_SQL})
 NORMALIZE_PROBABILITIES_SQL = f"SELECT song_id, probabilities FROM ({NORMALIZED_SQL})"
 
 
-def soft_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+def soft_blend(spark: SparkSession, data_dir: str, weights=P.BLEND_WEIGHTS) -> DataFrame:
     """Blend with the boosted model's sigmoid-of-margin probabilities, then normalise."""
-    return _normalized(spark, data_dir, soft=True)[0].select("song_id", "probabilities")
+    return _normalized(spark, data_dir, soft=True, weights=weights)[0].select("song_id", "probabilities")
 
 
 SOFT_BLEND_SQL = f"""
@@ -297,9 +302,9 @@ FROM b
 """
 
 
-def rank_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_probabilities(spark: SparkSession, data_dir: str, weights=P.BLEND_WEIGHTS) -> DataFrame:
     """Every class per aligned song, ranked by normalised blended probability."""
-    probs, names = _normalized(spark, data_dir)
+    probs, names = _normalized(spark, data_dir, weights=weights)
     return E.rank_probabilities(probs, names)
 
 
@@ -316,9 +321,9 @@ FROM e
 RANK_PROBABILITIES_SQL = RANKED_SQL
 
 
-def top_k_classes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_k_classes(spark: SparkSession, data_dir: str, k: int = 3, weights=P.BLEND_WEIGHTS) -> DataFrame:
     """The ``k`` most probable genres per aligned song after blending."""
-    return rank_probabilities(spark, data_dir).where(F.col("rank") <= k)
+    return rank_probabilities(spark, data_dir, weights).where(F.col("rank") <= k)
 
 
 TOP_K_CLASSES_SQL = f"SELECT * FROM ({RANKED_SQL}) WHERE rank <= 3"

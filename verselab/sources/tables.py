@@ -115,8 +115,13 @@ def spread(df: DataFrame) -> DataFrame:
     for the CPU-heavy text work that follows. Large tables already have many more partitions
     than cores, so for them this is a no-op and adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
