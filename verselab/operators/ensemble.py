@@ -111,9 +111,10 @@ def genre_of(names: list[str | None], label_id: Column) -> Column:
 
 def rank_probabilities(probs: DataFrame, names: list[str | None], vector: str = "probabilities") -> DataFrame:
     """K rows per song: rank by probability (ties by label id), genre, flag for the vote."""
+    # posexplode_outer avoids an inferred "size(array) > 0" filter that would sort twice
     ranked = probs.select(
-        "song_id", "vote", F.posexplode(P.ranked_classes(vector)).alias("pos", "cls")
-    )
+        "song_id", "vote", F.posexplode_outer(P.ranked_classes(vector)).alias("pos", "cls")
+    ).where(F.col("cls").isNotNull())
     return ranked.select(
         "song_id",
         (F.col("pos") + 1).cast("int").alias("rank"),

@@ -56,7 +56,10 @@ class Vocabulary:
 
 def term_occurrences(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """(song_id, *carry, term, count) for every term in a song's filtered tokens."""
-    exploded = docs.select("song_id", *carry, F.explode("filtered_words").alias("term"))
+    # explode_outer plus a null filter: a plain explode makes the optimizer add a
+    # "size(tokens) > 0" filter that would tokenise every lyric a second time
+    exploded = docs.select("song_id", *carry, F.explode_outer("filtered_words").alias("term"))
+    exploded = exploded.where(F.col("term").isNotNull())
     return exploded.groupBy("song_id", *carry, "term").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -81,8 +84,13 @@ def idf(df_col: Column, n: Column) -> Column:
 
 
 def vocabulary_counts(occurrences: DataFrame, vocab: Vocabulary, carry: tuple[str, ...] = ()) -> DataFrame:
-    """(song_id, *carry, term, count, df) for the occurrences of vocabulary terms."""
-    return occurrences.join(vocab.terms.select("term", "df"), "term").select("song_id", *carry, "term", "count", "df")
+    """(song_id, *carry, term, count, df) for the occurrences of vocabulary terms.
+
+    The vocabulary is broadcast: it is capped at ``VOCAB_SIZE`` terms, the same table MLlib's
+    count vectoriser ships to every executor, while the occurrences are as large as the corpus.
+    """
+    terms = F.broadcast(vocab.terms.select("term", "df"))
+    return occurrences.join(terms, "term").select("song_id", *carry, "term", "count", "df")
 
 
 def term_counts(docs: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, Vocabulary]:
