@@ -104,3 +104,27 @@ def test_stream_classify_equals_batch(spark, mid_dir, tmp_path):
     assert stream.count() == batch.count()
     cols = ["request_id", "error", "year", "ensemble_prediction", "rf_genre", "gbt_genre", "lr_genre"]
     assert stream.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+
+
+def test_stream_classify_ignores_retries_arriving_after_a_restart(spark, mid_dir, tmp_path):
+    import os
+
+    from verselab.sources.tables import SCORE_REQUESTS, read_table
+
+    models.bundle_for(spark, mid_dir, "merged", PRESET)
+    bundle_dir = models.bundle_path(spark, mid_dir, "merged", PRESET)
+    rows = read_table(spark, mid_dir, "score_requests").orderBy("request_id").collect()
+    first, second = rows[: len(rows) // 2], rows[len(rows) // 2:]
+    # the second delivery repeats ten requests of the first, as retries do
+    second = second + first[:10]
+    source = tmp_path / "requests" / "score_requests.parquet"
+    os.makedirs(source)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    for i, chunk in enumerate((first, second)):
+        staging = str(tmp_path / f"staging{i}")
+        spark.createDataFrame(chunk, SCORE_REQUESTS).coalesce(1).write.parquet(staging)
+        (part,) = [f for f in os.listdir(staging) if f.endswith(".parquet")]
+        os.rename(os.path.join(staging, part), source / f"chunk{i}.parquet")
+        out = streams.stream_classify(spark, str(tmp_path / "requests"), PRESET, sink, ckpt, bundle_path=bundle_dir)
+    distinct = len({r.request_id for r in rows})
+    assert out.count() == distinct == out.select("request_id").distinct().count()
