@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from verselab.operators import sampling as S
 from verselab.plans.corpus import prepared_corpus
-from verselab.plans.sql_text import PREPARED_SQL
+from verselab.plans.sql_text import PREPARED_SQL, uniform_sql
 from verselab.sources import storage
 
 
@@ -34,6 +34,35 @@ def undersample(spark: SparkSession, data_dir: str, target: int = S.DEFAULT_TARG
     return S.undersample(prepared_corpus(spark, data_dir), target, seed).select("song_id", "genre")
 
 
+def _planned_sql(target: int) -> str:
+    return f"""
+    SELECT p.*, CAST({target} AS DOUBLE) / s.songs AS fraction, s.songs
+    FROM ({PREPARED_SQL}) p JOIN (SELECT genre, count(*) AS songs FROM ({PREPARED_SQL}) GROUP BY genre) s USING (genre)
+    """
+
+
+def undersample_sql(target: int = S.DEFAULT_TARGET, seed: int = S.DEFAULT_SEED) -> str:
+    return f"""
+SELECT song_id, genre FROM ({_planned_sql(target)})
+WHERE songs >= {target} AND {uniform_sql(seed, 'balance', 'song_id')} < fraction
+"""
+
+
+UNDERSAMPLE_SQL = undersample_sql()
+
+
+def oversample_sql(target: int = S.DEFAULT_TARGET, seed: int = S.DEFAULT_SEED) -> str:
+    copies = f"CAST(floor(fraction) AS INTEGER) + CASE WHEN {uniform_sql(seed, 'balance', 'song_id')} < fraction - floor(fraction) THEN 1 ELSE 0 END"
+    return f"""
+SELECT song_id, genre, CAST(unnest(range(1, copies + 1)) AS INTEGER) AS copy FROM (
+  SELECT *, {copies} AS copies FROM ({_planned_sql(target)}) WHERE songs < {target})
+WHERE copies > 0
+"""
+
+
+OVERSAMPLE_SQL = oversample_sql()
+
+
 def oversample(spark: SparkSession, data_dir: str, target: int = S.DEFAULT_TARGET, seed: int = S.DEFAULT_SEED) -> DataFrame:
     """Seeded sample with replacement of each genre below the target size, one row per copy."""
     return S.oversample(prepared_corpus(spark, data_dir), target, seed).select("song_id", "genre", "copy")
@@ -45,6 +74,15 @@ def balance_classes(spark: SparkSession, data_dir: str, target: int = S.DEFAULT_
     return balanced.select("song_id", "copy", "genre", "lyrics", "year", "text_length")
 
 
+BALANCE_CLASSES_SQL = f"""
+WITH p AS ({PREPARED_SQL}),
+u AS (SELECT song_id, 1 AS copy FROM ({UNDERSAMPLE_SQL})),
+o AS (SELECT song_id, copy FROM ({OVERSAMPLE_SQL}))
+SELECT song_id, CAST(copy AS INTEGER) AS copy, genre, lyrics, year, text_length
+FROM (SELECT * FROM u UNION ALL SELECT * FROM o) JOIN p USING (song_id)
+"""
+
+
 def balance_report(spark: SparkSession, data_dir: str, target: int = S.DEFAULT_TARGET, seed: int = S.DEFAULT_SEED) -> DataFrame:
     """Per genre: size before and after balancing."""
     prepared = prepared_corpus(spark, data_dir)
@@ -60,9 +98,25 @@ def train_test_split(spark: SparkSession, data_dir: str, train_fraction: float =
     return S.train_test_split(prepared_corpus(spark, data_dir), train_fraction, seed).select("song_id", "split")
 
 
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT song_id, CASE WHEN {uniform_sql(S.DEFAULT_SEED, 'split', 'song_id')} < CAST(0.8 AS DOUBLE) THEN 'train'
+                     ELSE 'test' END AS split
+FROM ({PREPARED_SQL})
+"""
+
+BALANCE_REPORT_SQL = f"""
+WITH b AS (SELECT genre, count(*) AS before FROM ({PREPARED_SQL}) GROUP BY genre),
+a AS (SELECT genre, count(*) AS after FROM ({BALANCE_CLASSES_SQL}) GROUP BY genre)
+SELECT b.genre, b.before, coalesce(a.after, 0) AS after FROM b LEFT JOIN a USING (genre)
+"""
+
+
 def write_splits(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the prepared corpus partitioned by split, then read back (song_id, split)."""
     path = output_path or storage.new_folder(spark, "splits")
     split = S.train_test_split(prepared_corpus(spark, data_dir))
     split.write.mode("overwrite").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select("song_id", "split")
+
+
+WRITE_SPLITS_SQL = TRAIN_TEST_SPLIT_SQL

@@ -137,3 +137,9 @@ def extract_year_sql(expr: str) -> str:
   CASE WHEN regexp_matches({s}, '{named}') THEN {_valid_year_sql(wy, wm, wd)} END,
   CASE WHEN regexp_full_match({s}, '[0-9]{{4}}') AND TRY_CAST({s} AS INTEGER) >= 1 THEN TRY_CAST({s} AS INTEGER) END,
   TRY_CAST({loose} AS INTEGER)) END"""
+
+
+def uniform_sql(seed: int, purpose: str, key: str) -> str:
+    """The per-row draw u in [0, 1): first 8 hex digits of md5('<seed>:<purpose>:<key>') / 2^32."""
+    digest = f"md5('{seed}:{purpose}:' || CAST({key} AS VARCHAR))"
+    return f"(CAST(('0x' || substr({digest}, 1, 8)) AS UBIGINT) / CAST(4294967296 AS DOUBLE))"
