@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from verselab.sources import csv_io, storage
 from verselab.sources.tables import read_table, table_path
 
 _LOADED: dict[str, GenreBundle] = {}
+# jobs started from several threads of one process fit or load each bundle only once
+_BUNDLE_LOCK = threading.Lock()
 
 
 def _input_signature(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
@@ -101,8 +104,13 @@ def bundle_for(
 ) -> GenreBundle:
     """Load the bundle for these inputs, fitting and saving it first if there is none."""
     path = bundle_path(spark, data_dir, training_set, preset, balance_target)
-    if path in _LOADED:
-        return _LOADED[path]
+    with _BUNDLE_LOCK:
+        return _LOADED[path] if path in _LOADED else _load_or_fit(spark, data_dir, path, training_set, preset, balance_target)
+
+
+def _load_or_fit(
+    spark: SparkSession, data_dir: str, path: str, training_set: str, preset: str, balance_target: int | None
+) -> GenreBundle:
     if storage.path_exists(spark, f"{path}/_COMPLETE"):
         bundle = GenreBundle.load(path)
     else:
