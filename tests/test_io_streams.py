@@ -156,3 +156,15 @@ def test_command_line_runs_a_job_to_parquet(spark, small_dir, tmp_path):
     out = str(tmp_path / "out")
     assert main(["class_distribution", small_dir, out]) == 0
     assert spark.read.parquet(out).count() == corpus.class_distribution(spark, small_dir).count()
+
+
+def test_merge_and_collection_reports(spark, small_dir):
+    from verselab.plans import fetched
+
+    report = {r.stage: (r.rows, r.columns) for r in corpus.merge_report(spark, small_dir).collect()}
+    assert report["merged"][0] == report["lyric_corpus"][0] + report["contributed_songs"][0]
+    assert report["merged"][1] == 5
+    rows = fetched.collect_artist_songs(spark, small_dir)
+    summary = fetched.collection_summary(rows).first()
+    assert summary.songs == rows.count()
+    assert summary.artists == rows.select("artist_name").distinct().count()

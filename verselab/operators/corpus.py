@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verselab.functions import text
-from verselab.sources.tables import CORE_COLUMNS, LYRIC_CORPUS, SCORE_COLUMNS
-
-PREPARED_COLUMNS = ["song_id", *CORE_COLUMNS, "year", "text_length"]
+from verselab.sources.tables import CORE_COLUMNS, LYRIC_CORPUS
 
 
 class MissingColumnsError(ValueError):
@@ -73,10 +71,7 @@ def with_word_count(df: DataFrame, source: str = "lyrics", target: str = "text_l
 def prepare_corpus(df: DataFrame, id_col: str = "song_id", observations: dict | None = None) -> DataFrame:
     """Core columns, complete rows only, integer ``year`` and ``text_length``."""
     core = observe_rows(project_core(df, id_col), "loaded", observations)
-    cleaned = drop_incomplete(core)
-    cleaned = cleaned.withColumns(
-        {"year": text.derive_year("release_date"), "text_length": text.word_count("lyrics")}
-    )
+    cleaned = with_word_count(with_year(drop_incomplete(core)))
     return observe_rows(cleaned, "cleaned", observations)
 
 
@@ -181,7 +176,3 @@ def preview(df: DataFrame, n: int = 5, id_col: str = "song_id", columns=CORE_COL
     top = df.select(id_col, *columns).orderBy(id_col).limit(n)
     w = Window.orderBy(id_col)
     return top.select(F.row_number().over(w).cast("int").alias("position"), id_col, *columns)
-
-
-def wide_scores_zero(exclude: Iterable[str] = ()) -> dict[str, Column]:
-    return {c: F.lit(0.0) for c in SCORE_COLUMNS if c not in set(exclude)}
