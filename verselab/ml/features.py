@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from verselab.functions import text
 from verselab.operators import features as FE
-from verselab.sources import csv_io
+from verselab.sources import csv_io, storage
 
 TOKENS = "filtered_words"
 BROADCAST_LIMIT_BYTES = 64 << 20
@@ -100,7 +100,7 @@ class FeatureStages:
     # --- persistence -------------------------------------------------------------------------
 
     def save(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
+        spark = storage.current_session()
         csv_io.write_csv(self.label_frame(spark).coalesce(1), f"{path}/labels")
         self.vocabulary_frame(spark).write.mode("overwrite").parquet(f"{path}/vocabulary")
         meta = {"documents": self.documents, "label_col": self.label_col}
@@ -110,7 +110,7 @@ class FeatureStages:
 
     @classmethod
     def load(cls, path: str) -> "FeatureStages":
-        spark = SparkSession.getActiveSession()
+        spark = storage.current_session()
         labels = csv_io.read_csv(spark, f"{path}/labels", csv_io.LABEL_MAP_SCHEMA).orderBy("label_id").collect()
         vocab = spark.read.parquet(f"{path}/vocabulary").orderBy("term_index").collect()
         meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])

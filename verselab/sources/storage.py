@@ -13,6 +13,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def current_session() -> SparkSession:
+    """The session active in this thread, else the process's default session.
+
+    ``SparkSession.getActiveSession`` is per thread, so helper threads (for example those that
+    save models side by side) fall back to the default session.
+    """
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
