@@ -61,6 +61,7 @@ def blend(vectors: Sequence[Column], weights: Sequence[float], k: int | Column)
 
 
 def vector_sum(vector: Column | str) -> Column:
+    """Sum of the values of an array."""
     return F.aggregate(_col(vector), F.lit(0.0), lambda acc, x: acc + x)
 
 

@@ -30,6 +30,7 @@ def observe_rows(df: DataFrame, name: str, sink: dict | None) -> DataFrame:
 
 
 def missing_columns(df: DataFrame, required: Iterable[str] = CORE_COLUMNS) -> list[str]:
+    """Required columns that ``df`` lacks, in the order given."""
     present = set(df.columns)
     return [c for c in required if c not in present]
 
@@ -52,6 +53,7 @@ def column_presence(sources: Mapping[str, DataFrame], required: Iterable[str] =
 
 
 def project_core(df: DataFrame, id_col: str = "song_id") -> DataFrame:
+    """The row id and the five core corpus columns."""
     return df.select(id_col, *CORE_COLUMNS)
 
 
@@ -61,10 +63,12 @@ def drop_incomplete(df: DataFrame, columns: Iterable[str] = CORE_COLUMNS) -> Dat
 
 
 def with_year(df: DataFrame, source: str = "release_date", target: str = "year") -> DataFrame:
+    """Adds the integer year derived from the release date text."""
     return df.withColumn(target, text.derive_year(source))
 
 
 def with_word_count(df: DataFrame, source: str = "lyrics", target: str = "text_length") -> DataFrame:
+    """Adds the whitespace-separated word count of the lyrics."""
     return df.withColumn(target, text.word_count(source))
 
 
@@ -143,6 +147,7 @@ def tag_batch(df: DataFrame, genre: str = "genre") -> DataFrame:
 
 
 def fill_missing_year(df: DataFrame, source: str = "release_date", target: str = "year") -> DataFrame:
+    """Adds the integer year, with 0 where it cannot be derived."""
     return df.withColumn(target, F.coalesce(text.derive_year(source), F.lit(0)))
 
 

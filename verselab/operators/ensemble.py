@@ -51,10 +51,12 @@ def majority_vote(rf: Column | str, gbt: Column | str, lr: Column | str) -> Colu
 
 
 def with_vote(aligned: DataFrame) -> DataFrame:
+    """Adds the majority ``vote`` of the three aligned predictions."""
     return aligned.withColumn("vote", majority_vote("rf_prediction", "gbt_prediction", "lr_prediction"))
 
 
 def correctness_flags(aligned: DataFrame) -> DataFrame:
+    """Per aligned song: the vote and 0/1 flags of each model and of the vote."""
     voted = with_vote(aligned)
 
     def flag(c: str) -> Column:
@@ -72,6 +74,7 @@ def correctness_flags(aligned: DataFrame) -> DataFrame:
 
 
 def compare_models(flags: DataFrame) -> DataFrame:
+    """Songs and the accuracy of each model and of the vote, from the flags."""
     return flags.agg(
         F.count(F.lit(1)).alias("songs"),
         F.avg("rf_correct").alias("rf_accuracy"),
@@ -100,6 +103,7 @@ def label_names(class_labels: DataFrame) -> list[str | None]:
 
 
 def names_array(names: list[str | None]) -> Column:
+    """The genre names as a literal array column (index = class id)."""
     return F.array(*[F.lit(n).cast("string") for n in names])
 
 

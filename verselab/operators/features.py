@@ -43,6 +43,7 @@ def apply_labels(df: DataFrame, labels: DataFrame, label: str = "genre", out: st
 
 
 def filtered_tokens(df: DataFrame, source: str = "lyrics", out: str = "filtered_words") -> DataFrame:
+    """Adds the lower-cased tokens of the lyrics without stop words."""
     return df.withColumn(out, text.remove_stop_words(text.tokenize(source)))
 
 
@@ -80,6 +81,7 @@ def vocabulary(
 
 
 def idf(df_col: Column, n: Column) -> Column:
+    """Inverse document frequency ln((N + 1) / (df + 1))."""
     return F.log((n + F.lit(1.0)) / (df_col + F.lit(1.0)))
 
 
@@ -101,6 +103,7 @@ def term_counts(docs: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame
 
 
 def tf_idf(counts: DataFrame, n: Column, carry: tuple[str, ...] = ()) -> DataFrame:
+    """TF-IDF weight of each counted vocabulary term."""
     return counts.select(
         "song_id", *carry, "term", (F.col("count") * idf(F.col("df").cast("double"), n.cast("double"))).alias("tf_idf")
     )

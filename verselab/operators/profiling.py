@@ -24,6 +24,7 @@ def counts_ranked(df: DataFrame, key: str, count_as: str = "songs") -> DataFrame
 
 
 def class_distribution(prepared: DataFrame, label: str = "genre") -> DataFrame:
+    """Songs per genre with rank 1 for the largest."""
     return counts_ranked(prepared, label).select(label, "songs", "rank")
 
 
@@ -35,6 +36,7 @@ def null_profile(df: DataFrame, columns: Iterable[str] = CORE_COLUMNS) -> DataFr
 
 
 def corpus_summary(prepared: DataFrame) -> DataFrame:
+    """Songs, distinct artists, first and last year and mean word count."""
     return prepared.agg(
         F.count(F.lit(1)).alias("songs"),
         F.count_distinct("artist_name").alias("artists"),
@@ -45,6 +47,7 @@ def corpus_summary(prepared: DataFrame) -> DataFrame:
 
 
 def year_distribution(prepared: DataFrame) -> DataFrame:
+    """Songs per known year."""
     return (
         prepared.where(F.col("year").isNotNull())
         .groupBy("year")
@@ -53,6 +56,7 @@ def year_distribution(prepared: DataFrame) -> DataFrame:
 
 
 def topic_distribution(corpus: DataFrame) -> DataFrame:
+    """Songs per non-null topic with rank 1 for the largest."""
     return counts_ranked(corpus, "topic").select("topic", "songs", "rank")
 
 

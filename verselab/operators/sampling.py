@@ -25,6 +25,7 @@ def uniform(seed: int, purpose: str, key: Column) -> Column:
 
 
 def class_sizes(df: DataFrame, label: str = "genre") -> DataFrame:
+    """Rows per class value."""
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("songs"))
 
 
@@ -99,4 +100,5 @@ def split_column(
 def train_test_split(
     df: DataFrame, train_fraction: float = 0.8, seed: int = DEFAULT_SEED, id_col: str = "song_id"
 ) -> DataFrame:
+    """Adds ``split``: train or test for every row, by a per-row draw."""
     return df.withColumn("split", split_column(F.col(id_col), train_fraction, seed))

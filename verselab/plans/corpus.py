@@ -20,6 +20,7 @@ from verselab.sources.tables import CORE_COLUMNS, SCORE_COLUMNS, read_table, rea
 
 
 def prepared_corpus(spark: SparkSession, data_dir: str, observations: dict | None = None) -> DataFrame:
+    """The prepared base corpus of ``data_dir``."""
     return C.prepare_corpus(read_table(spark, data_dir, "lyric_corpus"), observations=observations)
 
 

@@ -63,6 +63,7 @@ FROM fetched_songs
 
 
 def has_hangul(c: Column) -> Column:
+    """Whether the text contains a Hangul syllable (false for null)."""
     return F.coalesce(c.rlike(HANGUL), F.lit(False))
 
 
@@ -113,6 +114,7 @@ def popularity_rank(partition: str = "artist_name") -> Column:
 
 
 def top_per_artist(df: DataFrame, quota: int) -> DataFrame:
+    """Rows ranked 1 to ``quota`` within their artist, with their ``position``."""
     ranked = df.withColumn("position", popularity_rank().cast("int"))
     return ranked.where(F.col("position") <= quota)
 

@@ -78,6 +78,7 @@ TRAINING_SETS = {
 def bundle_path(
     spark: SparkSession, data_dir: str, training_set: str = "base", preset: str = "full", balance_target: int | None = None
 ) -> str:
+    """Where the bundle for these inputs and settings is kept."""
     _, tables = TRAINING_SETS[training_set]
     settings = json.dumps({"models": PRESETS[preset], "balance": balance_target}, sort_keys=True)
     signature = f"{_input_signature(spark, data_dir, tables)}|{training_set}|{preset}|{settings}|{__version__}"

@@ -17,6 +17,7 @@ def balance_plan(spark: SparkSession, data_dir: str, target: int = S.DEFAULT_TAR
 
 
 def balance_plan_sql(target: int = S.DEFAULT_TARGET) -> str:
+    """Reference SQL of the balance plan for a target."""
     return f"""
 WITH p AS ({PREPARED_SQL}), s AS (SELECT genre, count(*) AS songs FROM p GROUP BY genre)
 SELECT genre, songs, CAST({target} AS BIGINT) AS target, {target} / songs AS fraction,
@@ -42,6 +43,7 @@ def _planned_sql(target: int) -> str:
 
 
 def undersample_sql(target: int = S.DEFAULT_TARGET, seed: int = S.DEFAULT_SEED) -> str:
+    """Reference SQL of the undersampled rows for a target and seed."""
     return f"""
 SELECT song_id, genre FROM ({_planned_sql(target)})
 WHERE songs >= {target} AND {uniform_sql(seed, 'balance', 'song_id')} < fraction
@@ -52,6 +54,7 @@ UNDERSAMPLE_SQL = undersample_sql()
 
 
 def oversample_sql(target: int = S.DEFAULT_TARGET, seed: int = S.DEFAULT_SEED) -> str:
+    """Reference SQL of the oversampled copies for a target and seed."""
     copies = f"CAST(floor(fraction) AS INTEGER) + CASE WHEN {uniform_sql(seed, 'balance', 'song_id')} < fraction - floor(fraction) THEN 1 ELSE 0 END"
     return f"""
 SELECT song_id, genre, CAST(unnest(range(1, copies + 1)) AS INTEGER) AS copy FROM (

@@ -9,14 +9,17 @@ WS_RE2 = r"\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{
 
 
 def trim_sql(expr: str) -> str:
+    """SQL removing leading and trailing Unicode whitespace."""
     return f"regexp_replace({expr}, '^[{WS_RE2}]+|[{WS_RE2}]+$', '', 'g')"
 
 
 def word_count_sql(expr: str) -> str:
+    """SQL counting runs of non-whitespace characters (0 for null)."""
     return f"len(regexp_extract_all(coalesce({expr}, ''), '[^{WS_RE2}]+'))"
 
 
 def derive_year_sql(expr: str) -> str:
+    """SQL of the integer part of a trimmed decimal literal, else null."""
     t = trim_sql(expr)
     return (
         f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]+)?') "
@@ -25,6 +28,7 @@ def derive_year_sql(expr: str) -> str:
 
 
 def integer_text_sql(expr: str) -> str:
+    """SQL of the integer value of trimmed sign-and-digits text, else null."""
     t = trim_sql(expr)
     return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
 
@@ -62,15 +66,18 @@ WORD_RE2 = r"\p{L}\p{N}_"
 
 
 def collapse_sql(expr: str) -> str:
+    """SQL replacing each run of Unicode whitespace with one space."""
     return f"regexp_replace({expr}, '[{WS_RE2}]+', ' ', 'g')"
 
 
 def clean_basic_sql(expr: str) -> str:
+    """SQL of the basic lyric cleaner."""
     t = f"regexp_replace(coalesce({expr}, ''), '\\[[^\\]\\n]*\\]', '', 'g')"
     return trim_sql(collapse_sql(t))
 
 
 def clean_markup_sql(expr: str) -> str:
+    """SQL of the markup lyric cleaner."""
     t = f"coalesce({expr}, '')"
     for pattern in [
         r"\[[^\]\n]*\]",
@@ -86,6 +93,7 @@ def clean_markup_sql(expr: str) -> str:
 
 
 def clean_strict_sql(expr: str) -> str:
+    """SQL of the strict lyric cleaner."""
     t = f"coalesce({expr}, '')"
     t = f"regexp_replace({t}, '(?i)^[0-9]+[{WS_RE2}]+Contributors[^\\n]*?Lyrics', '')"
     t = f"regexp_replace({t}, '(?is)embed.*', '')"
@@ -103,6 +111,7 @@ def clean_strict_sql(expr: str) -> str:
 
 
 def clean_footer_sql(expr: str) -> str:
+    """SQL of the footer cleaner."""
     t = f"coalesce({expr}, '')"
     t = f"regexp_replace({t}, '[0-9]+Embed', '', 'g')"
     t = f"replace({t}, 'You might also like', '')"
@@ -122,6 +131,7 @@ def _valid_year_sql(y: str, m: str, d: str) -> str:
 
 
 def extract_year_sql(expr: str) -> str:
+    """SQL of the mixed-format year parser."""
     s = expr
     numeric = "([0-9]{4})([-/])([0-9]{1,2})([-/])([0-9]{1,2})"
     ny, nm, nd = (f"TRY_CAST(regexp_extract({s}, '^{numeric}$', {g}) AS INTEGER)" for g in (1, 3, 5))

@@ -23,6 +23,7 @@ def current_session() -> SparkSession:
 
 
 def work_root(spark: SparkSession) -> str:
+    """The folder jobs write under: the session checkpoint folder (set up if needed)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
@@ -65,6 +66,7 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
