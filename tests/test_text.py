@@ -1,4 +1,7 @@
-"""Column functions on small hand-built rows, including awkward ones (nulls, blanks, Unicode)."""
+"""Column functions on small hand-built rows, including awkward ones (nulls, blanks, Unicode).
+
+All lyric and date texts here are made up for the tests.
+"""
 
 from __future__ import annotations
 
