@@ -10,8 +10,10 @@ of fitting again.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import json
 import threading
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,13 +77,27 @@ TRAINING_SETS = {
 }
 
 
+@lru_cache(maxsize=1)
+def _code_fingerprint() -> str:
+    """Hash of the code that decides what a fitted bundle contains."""
+    from verselab.functions import text
+    from verselab.ml import bundle, features
+    from verselab.operators import features as feature_ops
+
+    source = "".join(inspect.getsource(m) for m in (text, features, bundle, feature_ops))
+    return hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+
+
 def bundle_path(
     spark: SparkSession, data_dir: str, training_set: str = "base", preset: str = "full", balance_target: int | None = None
 ) -> str:
     """Where the bundle for these inputs and settings is kept."""
     _, tables = TRAINING_SETS[training_set]
     settings = json.dumps({"models": PRESETS[preset], "balance": balance_target}, sort_keys=True)
-    signature = f"{_input_signature(spark, data_dir, tables)}|{training_set}|{preset}|{settings}|{__version__}"
+    signature = (
+        f"{_input_signature(spark, data_dir, tables)}|{training_set}|{preset}|{settings}|{__version__}"
+        f"|{_code_fingerprint()}"
+    )
     key = hashlib.sha1(signature.encode("utf-8")).hexdigest()[:20]
     return storage.stable_folder(spark, "bundles", f"{training_set}-{preset}-{key}")
 
