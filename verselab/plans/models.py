@@ -2,9 +2,10 @@
 
 Two training sets are used: the prepared base corpus (genre labels as exported), and the
 merged corpus of base and contributed songs (genre tags trimmed and lower-cased), which is
-what the production training job fits. A fitted bundle is saved under the work folder keyed by
-the input files and the preset, so later jobs in the same or another process load it instead
-of fitting again.
+what the production training job fits. A fitted bundle is saved under the work folder, keyed by
+the input files, the model settings and a fingerprint of the feature and model code, so later
+jobs in the same or another process load it instead of fitting again, and a code change never
+reuses an older bundle.
 """
 
 from __future__ import annotations
