@@ -132,7 +132,8 @@ def test_stream_class_counts_after_restarts_equal_batch_counts(spark, small_dir,
     sink, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt2")
     for i, chunk in enumerate(chunks):
         write_chunk(spark, f"{src}/contributed_songs.parquet", i, chunk)
-        out = streams.stream_class_counts(spark, src, sink, ckpt)
+    # both files arrive before the first run, which takes them one micro-batch per file
+    out = streams.stream_class_counts(spark, src, sink, ckpt, max_files_per_trigger=1)
     out = streams.stream_class_counts(spark, src, sink, ckpt)
     batch = contributions.tag_batch(spark, small_dir).groupBy("genre").count()
     got = {r.genre: r.songs for r in out.collect()}

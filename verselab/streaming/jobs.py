@@ -11,8 +11,9 @@ checkpoint folder, and writes to a sink that gives exactly-once results across r
   much later, even after a restart, is still recognised), then scored with the bundle, which
   is loaded once per run.
 
-The job functions run the stream until the available input is processed (``availableNow``)
-and return the sink's content. Pass the same ``sink_path`` and ``checkpoint_path`` to resume
+The job functions run the stream until the available input is processed (``availableNow``,
+in micro-batches of at most ``max_files_per_trigger`` files when given) and return the sink's
+content. Pass the same ``sink_path`` and ``checkpoint_path`` to resume
 after a stop.
 """
 
@@ -62,11 +63,15 @@ def contributions_stream(stream: DataFrame) -> DataFrame:
 
 
 def stream_append_contributions(
-    spark: SparkSession, data_dir: str, sink_path: str | None = None, checkpoint_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    sink_path: str | None = None,
+    checkpoint_path: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ingest contributed songs as a stream and append them exactly once to a corpus table."""
     sink, checkpoint = _folders(spark, "contribution-stream", sink_path, checkpoint_path)
-    out = contributions_stream(read_stream(spark, data_dir, "contributed_songs"))
+    out = contributions_stream(read_stream(spark, data_dir, "contributed_songs", max_files_per_trigger))
     query = (
         out.writeStream.format("parquet")
         .option("path", sink)
@@ -87,11 +92,15 @@ def class_counts_stream(stream: DataFrame) -> DataFrame:
 
 
 def stream_class_counts(
-    spark: SparkSession, data_dir: str, sink_path: str | None = None, checkpoint_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    sink_path: str | None = None,
+    checkpoint_path: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep running per-genre counts of streamed contributions in a result table."""
     sink, checkpoint = _folders(spark, "class-count-stream", sink_path, checkpoint_path)
-    counts = class_counts_stream(read_stream(spark, data_dir, "contributed_songs"))
+    counts = class_counts_stream(read_stream(spark, data_dir, "contributed_songs", max_files_per_trigger))
 
     def replace_table(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
@@ -114,11 +123,12 @@ def stream_classify(
     sink_path: str | None = None,
     checkpoint_path: str | None = None,
     bundle_path: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Classify logged requests as a stream into a table with one row per request id."""
     bundle = models.GenreBundle.load(bundle_path) if bundle_path else models.bundle_for(spark, data_dir, "merged", preset)
     sink, checkpoint = _folders(spark, "classify-stream", sink_path, checkpoint_path)
-    requests = read_stream(spark, data_dir, "score_requests").dropDuplicates(["request_id"])
+    requests = read_stream(spark, data_dir, "score_requests", max_files_per_trigger).dropDuplicates(["request_id"])
     classified = RQ.classify_parsed(RQ.parsed_requests(requests), bundle)
     query = (
         classified.writeStream.format("parquet")
