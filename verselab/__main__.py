@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files verselab.zip -m verselab JOB DATA_DIR OUTPUT [--preset small]
+    python -m verselab JOB DATA_DIR OUTPUT [--preset small]
+    spark-submit --py-files verselab.zip verselab/__main__.py JOB DATA_DIR OUTPUT
     python -m verselab --list
 
 JOB is the name of a job function in ``verselab.plans`` or ``verselab.streaming.jobs``
