@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from verselab.operators import corpus as C
 from verselab.plans import models
 from verselab.plans import requests as RQ
+from verselab.plans.sql_text import trim_sql
 from verselab.sources import storage
 from verselab.sources.tables import SCHEMAS, table_path
 
@@ -84,6 +85,14 @@ def stream_append_contributions(
     return spark.read.schema(out.schema).parquet(sink).select(*CONTRIBUTION_COLUMNS)
 
 
+STREAM_APPEND_CONTRIBUTIONS_SQL = f"""
+SELECT entry_id, batch_id, CAST(entered_at AS TIMESTAMP) AS entered_at,
+       {trim_sql('artist_name')} AS artist_name, {trim_sql('track_name')} AS track_name,
+       lower({trim_sql('genre')}) AS genre, release_date, lyrics
+FROM contributed_songs
+"""
+
+
 def class_counts_stream(stream: DataFrame) -> DataFrame:
     """Running songs and latest entry time per normalised genre (null genre is its own row)."""
     return C.tag_batch(stream).groupBy("genre").agg(
@@ -116,6 +125,12 @@ def stream_class_counts(
     return spark.read.schema(counts.schema).parquet(sink)
 
 
+STREAM_CLASS_COUNTS_SQL = f"""
+SELECT lower({trim_sql('genre')}) AS genre, count(*) AS songs, CAST(max(entered_at) AS TIMESTAMP) AS latest_entered_at
+FROM contributed_songs GROUP BY ALL
+"""
+
+
 def stream_classify(
     spark: SparkSession,
     data_dir: str,
