@@ -141,3 +141,23 @@ def cover(positions: np.ndarray, length: int, total: int) -> np.ndarray:
     """Which of ``total`` places lie in a run of ``length`` places from one of ``positions``."""
     change = np.bincount(positions, minlength=total + 1) - np.bincount(np.minimum(positions + length, total), minlength=total + 1)
     return np.cumsum(change[:total]) > 0
+
+
+def runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Cut sorted batches into one table for each run of equal whole numbers in ``column``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(column).to_numpy()
+        edges = np.flatnonzero(values[1:] != values[:-1]) + 1
+        if held and held[-1].column(column)[0].as_py() != values[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        for a, b in zip(np.append(0, edges), np.append(edges, len(values))):
+            held.append(batch.slice(a, b - a))
+            if b < len(values):
+                yield pa.Table.from_batches(held)
+                held = []
+    if held:
+        yield pa.Table.from_batches(held)
