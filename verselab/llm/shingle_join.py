@@ -257,6 +257,12 @@ def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(documents: DataFrame, like: Likeness = Likeness()) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; columns unchanged."""
-    first = link_texts(documents, like).where("doc_id = component_id or component_id is null").select("doc_id").distinct()
-    return documents.dropDuplicates(["doc_id"]).join(first, documents["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
+    """One document of each group of near copies, the one with the smallest id; columns unchanged.
+
+    Of rows that share an id one stays. Rows without an id all stay.
+    """
+    named = documents.where("doc_id is not null")
+    first = link_texts(named, like).where("doc_id = component_id").select("doc_id")
+    return named.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(*documents.columns).unionByName(
+        documents.where("doc_id is null")
+    )
