@@ -3,8 +3,8 @@
 Texts are sequences of units (bytes or words), and a passage is any window of a given number of
 units. Each window is filed under an anchor: of the short n-grams in it, the one with the lowest
 hash. Equal windows have equal anchors, so only anchors that several documents share matter, and
-consecutive windows with one anchor travel as one fragment. Equal fragments are merged before they
-reach the method that sorts their suffixes, however many copies there are.
+consecutive windows with one anchor travel as one fragment. Equal fragments are merged where they
+are cut, so that copies cost the method that sorts the suffixes little.
 """
 
 from __future__ import annotations
@@ -125,8 +125,11 @@ def shared_anchors(documents: DataFrame, scheme: Scheme) -> DataFrame:
     return rows.where("_low < _high").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
 
-def cut_fragments(documents: DataFrame, scheme: Scheme) -> DataFrame:
-    """The fragments with shared anchors: ``anchor``, ``fragment``, ``content``, ``doc_id``, ``start``."""
+def cut_fragments(documents: DataFrame, scheme: Scheme, distinct: bool = False) -> DataFrame:
+    """The fragments with shared anchors: ``anchor``, ``fragment``, ``content``, ``doc_id``, ``start``.
+
+    With ``distinct``, of equal fragments in one batch only that of the lowest document.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,16 +144,20 @@ def cut_fragments(documents: DataFrame, scheme: Scheme) -> DataFrame:
                 content = [data[a:b] for a, b in zip(low, high)]
                 text = units.text[first]
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)[text]
-                yield pa.RecordBatch.from_pydict({
+                rows = pa.RecordBatch.from_pydict({
                     "anchor": pa.array(anchor.view(np.int64)), "content": pa.array(content, pa.binary()),
                     "doc_id": pa.array(ids, pa.int64()), "start": pa.array(first - units.first[text], pa.int64()),
                 })
+                if distinct:
+                    downwards = np.argsort(-ids, kind="stable")
+                    rows = rows.take(pa.array(list({content[i]: i for i in downwards}.values()), pa.int64()))
+                yield rows
 
     rows = documents.mapInArrow(run, "anchor long, content binary, doc_id long, start long")
     return rows.withColumn("fragment", F.xxhash64("content", "anchor"))
 
 
-def earliest(pieces_: DataFrame, scheme: Scheme, method: Callable[[Texts, np.ndarray, Scheme], np.ndarray]) -> DataFrame:
+def earliest(found: DataFrame, scheme: Scheme, method: Callable[[Texts, np.ndarray, Scheme], np.ndarray]) -> DataFrame:
     """For each distinct fragment the lowest document that has each of its windows.
 
     ``method`` gets the fragments of one shard and the lowest document of each, and returns the
@@ -177,8 +184,11 @@ def earliest(pieces_: DataFrame, scheme: Scheme, method: Callable[[Texts, np.nda
             yield solve(pa.Table.from_batches(held))
 
     def solve(shard: pa.Table) -> pa.RecordBatch:
-        texts = as_texts(shard.column("content"))
-        lows, first = method(texts, shard.column("low").to_numpy(), scheme)
+        names, example, which = np.unique(shard.column("fragment").to_numpy(), return_index=True, return_inverse=True)
+        low = np.full(len(names), np.iinfo(np.int64).max)
+        np.minimum.at(low, which, shard.column("doc_id").to_numpy())
+        texts = as_texts(shard.column("content").take(pa.array(example)))
+        lows, first = method(texts, low, scheme)
         windows = np.maximum(np.diff(first) - scheme.window + 1, 0)
         owner = np.repeat(np.arange(len(texts)), windows)
         place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
@@ -188,10 +198,10 @@ def earliest(pieces_: DataFrame, scheme: Scheme, method: Callable[[Texts, np.nda
         last = place[np.append(at[1:], len(owner)) - 1] if len(at) else at
         runs_ = pa.StructArray.from_arrays([pa.array(values[at], pa.int64()), pa.array(place[at], pa.int32()), pa.array(last, pa.int32())], ["low", "first", "last"])
         offsets = np.searchsorted(owner[at], np.arange(len(texts) + 1)).astype(np.int32)
-        return pa.RecordBatch.from_pydict({"fragment": shard.column("fragment").combine_chunks(), "lows": pa.ListArray.from_arrays(pa.array(offsets), runs_)})
+        return pa.RecordBatch.from_pydict({"fragment": pa.array(names), "lows": pa.ListArray.from_arrays(pa.array(offsets), runs_)})
 
-    merged = pieces_.groupBy("anchor", "fragment").agg(F.min("doc_id").alias("low"), F.any_value("content").alias("content"))
-    return merged.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, f"fragment long, lows {LOWS}")
+    rows = found.select("anchor", "fragment", "doc_id", "content")
+    return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, f"fragment long, lows {LOWS}")
 
 
 def repeated_windows(documents: DataFrame, scheme: Scheme, method: Callable[[Texts, np.ndarray, Scheme], np.ndarray]) -> DataFrame:
@@ -201,17 +211,17 @@ def repeated_windows(documents: DataFrame, scheme: Scheme, method: Callable[[Tex
     judged together. ``repeats`` lists the runs of such windows by the units they start at.
     """
     work_root(documents.sparkSession)
-    anchors = shared_anchors(documents, scheme)
-    in_question = documents.join(anchors, "doc_id").checkpoint()
-    found = cut_fragments(in_question, scheme)
-    lows = earliest(found, scheme, method)
+    anchors = shared_anchors(documents, scheme).checkpoint()
+    # the texts are joined by id three times; Spark shuffles them once and reuses that
+    in_question = documents.join(anchors, "doc_id")
+    lows = earliest(cut_fragments(in_question, scheme, distinct=True), scheme, method)
     hits = (
-        found.select("fragment", "doc_id", "start").join(lows, "fragment")
+        cut_fragments(in_question, scheme).select("fragment", "doc_id", "start").join(lows, "fragment")
         .withColumn("lows", F.filter("lows", lambda x: x["low"] < F.col("doc_id"))).where(F.size("lows") > 0)
         .select("doc_id", F.transform("lows", lambda x: F.struct((F.col("start") + x["first"]).alias("first"), (F.col("start") + x["last"]).alias("last"))).alias("runs"))
     )
     repeats = hits.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("repeats"))
-    return in_question.select("doc_id", "text").join(repeats, "doc_id")
+    return documents.join(repeats, "doc_id").select("doc_id", "text", "repeats")
 
 
 def covered(repeats: pa.Scalar, window: int, total: int) -> np.ndarray:
