@@ -32,40 +32,50 @@ def smaller_than_next(text: np.ndarray) -> np.ndarray:
     return step[np.minimum.accumulate(at[::-1])[::-1]] > 0
 
 
-def sort_by_doubling(names: np.ndarray) -> np.ndarray:
-    """Order of the suffixes of a short-ranged sequence, by ranks over twice the length each time."""
-    rank = np.unique(names, return_inverse=True)[1].astype(np.int64) + 1
-    width = 1
-    while rank.max(initial=0) < len(rank):
-        after = np.zeros(len(rank), np.int64)
-        after[:-width] = rank[width:]
-        rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1].astype(np.int64) + 1
-        width *= 2
-    order = np.empty(len(rank), np.int64)
-    order[rank - 1] = np.arange(len(rank))
-    return order
-
+def refine(rank: np.ndarray, chosen: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Reorder groups of equal rank by a key of their members; gives those still not alone.
 
-def sort_leftmost(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    A rank is the number of members sorted before the group. ``chosen`` holds whole groups.
+    """
+    combined = rank[chosen] * (len(rank) + 2) + key
+    order = np.argsort(combined, kind="stable")
+    chosen, combined = chosen[order], combined[order]
+    old = rank[chosen]
+    at = np.arange(len(chosen))
+    new_group = np.append(True, old[1:] != old[:-1])[:len(at)]
+    new_key = np.append(True, combined[1:] != combined[:-1])[:len(at)]
+    rank[chosen] = old + np.maximum.accumulate(np.where(new_key, at, 0)) - np.maximum.accumulate(np.where(new_group, at, 0))
+    alone = new_key & np.append(new_key[1:], True)[:len(at)]
+    return chosen[~alone]
+
+
+def sort_leftmost(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray, depth: int | None) -> np.ndarray:
     """The leftmost smaller suffixes in sorted order.
 
-    Substrings up to the next leftmost one are named in sorted order, and the sequence of names,
-    at most half as long as the text, is sorted in turn.
+    Substrings up to the next leftmost one are ranked, and the sequence of their ranks, at most half
+    as long as the text, is sorted in turn, over twice the length each time. With ``depth``,
+    suffixes that share as many bytes may stay in any order.
     """
+    n = len(leftmost)
     symbols = np.zeros(len(text) + SYMBOLS_AT_ONCE, np.uint64)
     symbols[:len(text)] = text.astype(np.uint64) * 2 + smaller + np.uint64(1)
-    length = np.diff(leftmost, append=len(text) - 1) + 1
-    names = np.zeros(len(leftmost), np.int64)
+    length = np.diff(leftmost, append=len(text)) + 1  # the last one ends with the 0 after the text
+    rank, together = np.zeros(n, np.int64), np.arange(n)
     for at in range(0, int(length.max(initial=0)), SYMBOLS_AT_ONCE):
-        longer = np.flatnonzero(length > at)
+        # substrings that are equal so far end together or not at all
+        longer = together[length[together] > at]
         key = np.zeros(len(longer), np.uint64)
         for k in range(at, at + SYMBOLS_AT_ONCE):
             symbol = symbols[np.minimum(leftmost[longer] + k, len(symbols) - 1)]
             key = key << np.uint64(9) | np.where(k < length[longer], symbol, np.uint64(0))
-        block = np.zeros(len(leftmost), np.int64)
-        block[longer] = np.unique(key, return_inverse=True)[1] + 1
-        names = np.unique(names * (len(leftmost) + 2) + block, return_inverse=True)[1].astype(np.int64)
-    return leftmost[sort_by_doubling(names)]
+        ended = together[length[together] <= at]
+        together = np.append(ended, refine(rank, longer, np.unique(key, return_inverse=True)[1]))
+    width = 1
+    while len(together) and (depth is None or width < depth):  # a substring takes one new byte at least
+        follows = np.where(together + width < n, rank[np.minimum(together + width, n - 1)] + 1, 0)
+        together = refine(rank, together, follows)
+        width *= 2
+    return leftmost[np.argsort(rank, kind="stable")]
 
 
 def induce(text: np.ndarray, chosen: np.ndarray, seeds: list[list[np.ndarray]], others: list[np.ndarray], order: Iterable[int]) -> list[np.ndarray]:
@@ -101,14 +111,14 @@ def induce(text: np.ndarray, chosen: np.ndarray, seeds: list[list[np.ndarray]],
     return done
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Start places of all suffixes of some bytes in sorted order."""
+def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Start places of all suffixes of some bytes in sorted order, at least by ``depth`` bytes."""
     n = len(text)
     if n < 2:
         return np.arange(n)
     smaller = smaller_than_next(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    ordered = sort_leftmost(text, smaller, leftmost) if len(leftmost) else leftmost
+    ordered = sort_leftmost(text, smaller, leftmost, depth) if len(leftmost) else leftmost
     cuts = np.searchsorted(text[ordered], np.arange(257))
     by_byte = [ordered[cuts[b]:cuts[b + 1]] for b in range(256)]
     seeds: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -140,7 +150,7 @@ def shares_prefix(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarra
 def lowest_by_suffix_array(texts: Texts, low: np.ndarray, scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
     """For each byte of some fragments the lowest document with the passage that starts there."""
     owner = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
-    order = suffix_array(texts.data)
+    order = suffix_array(texts.data, scheme.window)
     whole = np.arange(len(owner)) + scheme.window <= texts.offsets[1:][owner]
     own = np.where(whole, low[owner], np.iinfo(np.int64).max)
     begins = np.flatnonzero(~shares_prefix(texts.data, order, scheme.window)[order])
