@@ -125,6 +125,13 @@ def shared_anchors(documents: DataFrame, scheme: Scheme) -> DataFrame:
     return rows.where("_low < _high").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
 
+def exact_copies(documents: DataFrame) -> DataFrame:
+    """``doc_id`` of each document whose whole text a lower one has."""
+    rows = documents.select("doc_id", F.xxhash64("text").alias("a"), F.hash("text").alias("b"), F.octet_length("text").alias("c"))
+    lowest = rows.groupBy("a", "b", "c").agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high")).where("_low < _high")
+    return rows.join(lowest, ["a", "b", "c"]).where("doc_id > _low").select("doc_id").distinct()
+
+
 def cut_fragments(documents: DataFrame, scheme: Scheme, distinct: bool = False) -> DataFrame:
     """The fragments with shared anchors: ``anchor``, ``fragment``, ``content``, ``doc_id``, ``start``.
 
@@ -211,7 +218,9 @@ def repeated_windows(documents: DataFrame, scheme: Scheme, method: Callable[[Tex
     judged together. ``repeats`` lists the runs of such windows by the units they start at.
     """
     work_root(documents.sparkSession)
-    anchors = shared_anchors(documents, scheme).checkpoint()
+    # a copy repeats its original from end to end and adds nothing that the original lacks
+    copies = exact_copies(documents).checkpoint()
+    anchors = shared_anchors(documents, scheme).join(copies, "doc_id", "left_anti").checkpoint()
     # the texts are joined by id three times; Spark shuffles them once and reuses that
     in_question = documents.join(anchors, "doc_id")
     lows = earliest(cut_fragments(in_question, scheme, distinct=True), scheme, method)
@@ -220,12 +229,16 @@ def repeated_windows(documents: DataFrame, scheme: Scheme, method: Callable[[Tex
         .withColumn("lows", F.filter("lows", lambda x: x["low"] < F.col("doc_id"))).where(F.size("lows") > 0)
         .select("doc_id", F.transform("lows", lambda x: F.struct((F.col("start") + x["first"]).alias("first"), (F.col("start") + x["last"]).alias("last"))).alias("runs"))
     )
+    everything = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.lit(1 << 40).alias("last")))
+    hits = hits.unionByName(copies.select("doc_id", everything.alias("runs")))
     repeats = hits.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("repeats"))
     return documents.join(repeats, "doc_id").select("doc_id", "text", "repeats")
 
 
 def covered(repeats: pa.Scalar, window: int, total: int) -> np.ndarray:
-    """Which of a text's units lie in a window of ``repeats``."""
+    """Which of a text's units lie in a window of ``repeats``; runs may go past the text's end."""
+    if total < window:
+        return np.zeros(total, bool)
     change = np.zeros(total + 1, np.int64)
     runs_ = repeats.values
     np.add.at(change, np.minimum(runs_.field("first").to_numpy(), total), 1)
