@@ -100,7 +100,8 @@ def fragments(units: Units, scheme: Scheme) -> tuple[np.ndarray, np.ndarray, np.
     first = np.append(0, changes)
     last = np.append(changes, count) - 1
     used = valid[first]
-    return grams[place[first[used]]], first[used], last[used]
+    # the upper 48 bits tell anchors apart well enough, and the zeros take no room in a shuffle
+    return grams[place[first[used]]] >> np.uint64(16), first[used], last[used]
 
 
 def shared_anchors(documents: DataFrame, scheme: Scheme) -> DataFrame:
@@ -133,7 +134,7 @@ def exact_copies(documents: DataFrame) -> DataFrame:
 
 
 def cut_fragments(documents: DataFrame, scheme: Scheme, distinct: bool = False) -> DataFrame:
-    """The fragments with shared anchors: ``anchor``, ``fragment``, ``content``, ``doc_id``, ``start``.
+    """The fragments with shared anchors: ``anchor``, ``content``, ``doc_id``, ``start``.
 
     With ``distinct``, of equal fragments in one batch only that of the lowest document.
     """
@@ -160,8 +161,7 @@ def cut_fragments(documents: DataFrame, scheme: Scheme, distinct: bool = False)
                     rows = rows.take(pa.array(list({content[i]: i for i in downwards}.values()), pa.int64()))
                 yield rows
 
-    rows = documents.mapInArrow(run, "anchor long, content binary, doc_id long, start long")
-    return rows.withColumn("fragment", F.xxhash64("content", "anchor"))
+    return documents.mapInArrow(run, "anchor long, content binary, doc_id long, start long")
 
 
 def earliest(found: DataFrame, scheme: Scheme, method: Callable[[Texts, np.ndarray, Scheme], np.ndarray]) -> DataFrame:
@@ -179,7 +179,7 @@ def earliest(found: DataFrame, scheme: Scheme, method: Callable[[Texts, np.ndarr
                 lengths = np.diff(as_texts(batch.column("content")).offsets)
                 anchors = batch.column("anchor").to_numpy()
                 if held and size >= SHARD_BYTES and held[-1].column("anchor")[-1].as_py() != anchors[0]:
-                    yield solve(pa.Table.from_batches(held))
+                    yield from solve(pa.Table.from_batches(held))
                     held, size = [], 0
                 ends = np.append(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, len(anchors))
                 filled = size + np.cumsum(lengths)[ends - 1]
@@ -188,27 +188,37 @@ def earliest(found: DataFrame, scheme: Scheme, method: Callable[[Texts, np.ndarr
                 size += int(lengths[:end].sum())
                 batch = batch.slice(end)
         if held:
-            yield solve(pa.Table.from_batches(held))
+            yield from solve(pa.Table.from_batches(held))
 
-    def solve(shard: pa.Table) -> pa.RecordBatch:
+    def solve(shard: pa.Table) -> Iterator[pa.RecordBatch]:
         names, example, which = np.unique(shard.column("fragment").to_numpy(), return_index=True, return_inverse=True)
         low = np.full(len(names), np.iinfo(np.int64).max)
         np.minimum.at(low, which, shard.column("doc_id").to_numpy())
-        texts = as_texts(shard.column("content").take(pa.array(example)))
-        lows, first = method(texts, low, scheme)
+        _, kind, count = np.unique(shard.column("anchor").to_numpy()[example], return_inverse=True, return_counts=True)
+        # the lowest document of an anchor's only fragment has all its windows; the others are sorted
+        for chosen, look_up in ((count[kind] == 1, lambda texts, own, _: own_low(texts, own)), (count[kind] > 1, method)):
+            texts = as_texts(shard.column("content").take(pa.array(example[chosen])))
+            if len(texts):
+                yield as_runs(names[chosen], *look_up(texts, low[chosen], scheme))
+
+    def own_low(texts: Texts, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first = scheme.units(texts).first
+        return np.repeat(low, np.diff(first)), first
+
+    def as_runs(names: np.ndarray, lows: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
         windows = np.maximum(np.diff(first) - scheme.window + 1, 0)
-        owner = np.repeat(np.arange(len(texts)), windows)
+        owner = np.repeat(np.arange(len(names)), windows)
         place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
         values = lows[first[owner] + place]
         begins = np.append(True, (values[1:] != values[:-1]) | (owner[1:] != owner[:-1]))[:len(owner)]
         at = np.flatnonzero(begins)
         last = place[np.append(at[1:], len(owner)) - 1] if len(at) else at
         runs_ = pa.StructArray.from_arrays([pa.array(values[at], pa.int64()), pa.array(place[at], pa.int32()), pa.array(last, pa.int32())], ["low", "first", "last"])
-        offsets = np.searchsorted(owner[at], np.arange(len(texts) + 1)).astype(np.int32)
+        offsets = np.searchsorted(owner[at], np.arange(len(names) + 1)).astype(np.int32)
         return pa.RecordBatch.from_pydict({"fragment": pa.array(names), "lows": pa.ListArray.from_arrays(pa.array(offsets), runs_)})
 
-    rows = found.select("anchor", "fragment", "doc_id", "content")
-    return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, f"fragment long, lows {LOWS}")
+    rows = found.select("anchor", "doc_id", "content").repartition("anchor").sortWithinPartitions("anchor")
+    return rows.withColumn("fragment", F.xxhash64("content", "anchor")).mapInArrow(run, f"fragment long, lows {LOWS}")
 
 
 def repeated_windows(documents: DataFrame, scheme: Scheme, method: Callable[[Texts, np.ndarray, Scheme], np.ndarray]) -> DataFrame:
@@ -225,7 +235,7 @@ def repeated_windows(documents: DataFrame, scheme: Scheme, method: Callable[[Tex
     in_question = documents.join(anchors, "doc_id")
     lows = earliest(cut_fragments(in_question, scheme, distinct=True), scheme, method)
     hits = (
-        cut_fragments(in_question, scheme).select("fragment", "doc_id", "start").join(lows, "fragment")
+        cut_fragments(in_question, scheme).select(F.xxhash64("content", "anchor").alias("fragment"), "doc_id", "start").join(lows, "fragment")
         .withColumn("lows", F.filter("lows", lambda x: x["low"] < F.col("doc_id"))).where(F.size("lows") > 0)
         .select("doc_id", F.transform("lows", lambda x: F.struct((F.col("start") + x["first"]).alias("first"), (F.col("start") + x["last"]).alias("last"))).alias("runs"))
     )
