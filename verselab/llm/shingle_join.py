@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verselab.llm.arrays import LOWER_WORD_CODES, Texts, as_texts, find_words, mix, ngrams, pieces, runs
@@ -169,6 +169,31 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFram
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def alike_by_sketch(pairs: DataFrame, sketches: DataFrame, like: Likeness) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``, ``level``) whose sketches leave room for a link."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            a, b = as_texts(batch.column("sketch_a")), as_texts(batch.column("sketch_b"))
+            apart = np.add.reduceat(np.bitwise_count(a.data ^ b.data).astype(np.int64), a.offsets[:-1])
+            near = apart <= like.share * batch.column("n").to_numpy() + 1e-9
+            yield batch.filter(pa.array(near)).select(["a", "b"])
+
+    def side(name: str) -> DataFrame:
+        return sketches.select(
+            F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("band").alias(f"band_{name}"),
+            F.col("own_sketch").alias(f"own_{name}"), F.col("up_sketch").alias(f"up_{name}"),
+        )
+
+    def sketch(name: str) -> Column:
+        return F.when(F.col("level") == F.col(f"band_{name}"), F.col(f"own_{name}")).otherwise(F.col(f"up_{name}")).alias(f"sketch_{name}")
+
+    joined = pairs.join(side("a"), "a").select("a", "b", "level", "n_a", sketch("a")).join(side("b"), "b")
+    return joined.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "sketch_a", sketch("b")).mapInArrow(run, "a long, b long").distinct()
+
+
 def close_pairs(members: DataFrame, sketches: DataFrame, like: Likeness, every: bool) -> DataFrame:
     """Pairs of unconnected nodes in one bucket whose sketches are close enough for a link.
 
@@ -235,8 +260,9 @@ def link_texts(documents: DataFrame, like: Likeness = Likeness(), key: str = "do
         "node", "n_shingles", "band", "own_sketch", "up_sketch"
     ).dropDuplicates(["node"]).checkpoint()
 
-    pairs = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = linked_pairs(pairs, texts, like).checkpoint()
+    level = F.col("key").bitwiseAND((1 << LEVEL_BITS) - 1).alias("level")
+    pairs = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"), level).distinct()
+    links = linked_pairs(alike_by_sketch(pairs, sketches, like), texts, like).checkpoint()
     for every in (False, True):
         known = components(links)
         placed = members.join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
