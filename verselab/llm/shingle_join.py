@@ -166,7 +166,7 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFram
     both = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"
     )
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long").distinct()
 
 
 def alike_by_sketch(pairs: DataFrame, sketches: DataFrame, like: Likeness) -> DataFrame:
@@ -244,9 +244,11 @@ def link_texts(documents: DataFrame, like: Likeness = Likeness(), key: str = "do
     words are linked with nothing. Documents that share a key share its component.
     """
     work_root(documents.sparkSession)
-    rows = sketched(documents, like, key, text).checkpoint()
+    # the keys go straight into their shuffle; storing them would take more room than the texts
+    sketches_and_keys = sketched(documents, like, key, text)
+    rows = sketches_and_keys.drop("keys").checkpoint()
     by_key = Window.partitionBy("key")
-    in_bucket = rows.select(F.explode("keys").alias("key"), "node").withColumns(
+    in_bucket = sketches_and_keys.select(F.explode("keys").alias("key"), "node").withColumns(
         {"hub": F.min("node").over(by_key), "last": F.max("node").over(by_key)}
     )
     members = in_bucket.where("hub < last").select("key", "node", "hub").distinct().checkpoint()
@@ -254,9 +256,9 @@ def link_texts(documents: DataFrame, like: Likeness = Likeness(), key: str = "do
     in_question = members.select("node").distinct().join(nodes, "node")
     texts = (
         in_question.join(documents.select(F.col(key).alias("first_id"), text).where(F.col(text).isNotNull()), "first_id")
-        .select("node", F.col(text).alias("text")).dropDuplicates(["node"]).checkpoint()
+        .select("node", F.col(text).alias("text")).checkpoint()
     )
-    sketches = rows.where(F.size("keys") > 0).join(members.select("node").distinct(), "node", "left_semi").select(
+    sketches = rows.where("length(own_sketch) + length(up_sketch) > 0").join(members.select("node").distinct(), "node", "left_semi").select(
         "node", "n_shingles", "band", "own_sketch", "up_sketch"
     ).dropDuplicates(["node"]).checkpoint()
 

@@ -98,7 +98,8 @@ def without_repeats(documents: DataFrame, window: int = PASSAGE_WORDS) -> DataFr
 
     rows = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     found = repeated_windows(rows, Scheme(word_units, window, 5), lowest_by_subtree)
-    return found.mapInArrow(run, "doc_id long, n_removed long, kept string")
+    # copies of texts shorter than a passage lose nothing
+    return found.mapInArrow(run, "doc_id long, n_removed long, kept string").where("n_removed > 0")
 
 
 def drop_repeated_passages(documents: DataFrame, window: int = PASSAGE_WORDS) -> DataFrame:

@@ -184,7 +184,8 @@ def without_repeats(documents: DataFrame, window: int = PASSAGE_BYTES) -> DataFr
 
     rows = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     found = repeated_windows(rows, Scheme(byte_units, window, window // 2 - 1), lowest_by_suffix_array)
-    return found.mapInArrow(run, "doc_id long, n_removed long, n_spans long, kept binary")
+    # copies of texts shorter than a passage lose nothing
+    return found.mapInArrow(run, "doc_id long, n_removed long, n_spans long, kept binary").where("n_removed > 0")
 
 
 def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
