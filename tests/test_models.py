@@ -128,3 +128,17 @@ def test_stream_classify_ignores_retries_arriving_after_a_restart(spark, mid_dir
         out = streams.stream_classify(spark, str(tmp_path / "requests"), PRESET, sink, ckpt, bundle_path=bundle_dir)
     distinct = len({r.request_id for r in rows})
     assert out.count() == distinct == out.select("request_id").distinct().count()
+
+
+def test_refits_do_not_depend_on_how_the_input_is_partitioned(spark, small_dir):
+    from verselab.ml.bundle import fit_bundle
+    from verselab.operators.corpus import prepare_corpus
+    from verselab.sources.tables import read_table
+
+    rows = prepare_corpus(read_table(spark, small_dir, "lyric_corpus"))
+    found = []
+    for partitions in (2, 5):
+        bundle = fit_bundle(rows.repartition(partitions), preset="small")
+        scored = bundle.score(rows).select("song_id", "rf_prediction", "rf_probability").collect()
+        found.append(sorted((r.song_id, r.rf_prediction, tuple(r.rf_probability)) for r in scored))
+    assert found[0] == found[1]

@@ -35,7 +35,10 @@ def request_fields(
     else null. ``year`` is the integer of a sign-and-digits text (trimmed), the integer part of
     a JSON number, else ``default_year``.
     """
-    v = F.try_parse_json(F.col(body))
+    # a text after the object would be ignored by the parser, so the body must fill a list's first place
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(",0]")))
+    alone = (F.schema_of_variant(F.variant_get(listed, "$[1]", "variant")) == "BIGINT") & F.variant_get(listed, "$[2]", "variant").isNull()
+    v = F.when(alone, F.variant_get(listed, "$[0]", "variant"))
     v_type = F.schema_of_variant(v)
     lyrics_type = F.schema_of_variant(F.variant_get(v, "$.lyrics", "variant"))
     year_type = F.schema_of_variant(F.variant_get(v, "$.year", "variant"))

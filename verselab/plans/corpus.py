@@ -231,6 +231,8 @@ FROM (VALUES ('lyric_corpus', 'artist_name'),
 
 
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    # as stored: with the declared schema a missing column would read as nulls
+    C.require_columns({name: read_table_as_read(spark, data_dir, name) for name in ("lyric_corpus", "contributed_songs")})
     return C.merge_corpora(read_table(spark, data_dir, "lyric_corpus"), read_table(spark, data_dir, "contributed_songs"))
 
 

@@ -1,7 +1,7 @@
 """Explicit schemas of the input tables and a reader that applies them.
 
-Reading with a declared schema avoids a sampling pass for inference and fails fast when a
-file does not carry the expected columns.
+Reading with a declared schema avoids a pass for inference. A column that the files lack reads as
+null; jobs that must not accept that check the stored schema first.
 """
 
 from __future__ import annotations
@@ -109,27 +109,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer partitions than cores.
-
-    A table stored as a few large row groups scans in a few tasks, which leaves most cores idle
-    for the CPU-heavy text work that follows. Large tables already have many more partitions
-    than cores, so for them this is a no-op and adds no shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of ``data_dir`` as Parquet with its declared schema."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_table_as_read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
