@@ -34,3 +34,15 @@ def test_text_after_a_json_body_is_refused(spark):
     rows = spark.createDataFrame([(i, "/api/classify", None, None, b) for i, b in enumerate(bodies)], "i int, route string, lyrics string, year string, body string")
     errors = [r.e for r in rows.orderBy("i").select(request_fields()["error"].alias("e")).collect()]
     assert errors == [None, None] + ["invalid json"] * 6
+
+
+def test_tags_map_to_base_genres(spark, tmp_path):
+    # made-up tags
+    songs = ["Hip-Hop", "hip hop", "K-pop", "kpop", "k-pop ", " - ", None, "Rock"]
+    base = ["hip hop", "hip hop", "Hip Hop", "rock", None]
+    spark.createDataFrame([(g,) for g in songs], "genre string").write.parquet(table_path(str(tmp_path), "contributed_songs"))
+    spark.createDataFrame([(g,) for g in base], "genre string").write.parquet(table_path(str(tmp_path), "lyric_corpus"))
+    assert {tuple(r) for r in contributions.genre_tag_map(spark, str(tmp_path)).collect()} == {
+        ("hip-hop", 1, True, "hip hop"), ("hip hop", 1, True, "hip hop"), ("k-pop", 2, False, "k-pop"), ("kpop", 1, False, "k-pop"),
+        ("-", 1, False, None), ("rock", 1, True, "rock"),
+    }
