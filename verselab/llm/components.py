@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verselab.sources.storage import work_root
+from verselab.llm.stored import stored
 
 MOST_STEPS = 60
 
@@ -16,10 +16,9 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has ``a`` and ``b``. Each step ties every node's larger neighbours to its smallest
     neighbour, then its smaller ones, until only stars are left. Both need one aggregation and one
     join; a node with very many links is aggregated in parts. Each step's links are written to the
-    checkpoint folder, so a lost executor costs one step at most.
+    work folder, so a lost executor costs one step at most.
     """
-    work_root(links.sparkSession)
-    pairs = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    pairs = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     for _ in range(MOST_STEPS):
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -29,9 +28,9 @@ def components(links: DataFrame) -> DataFrame:
         # small star: a node and its neighbours below it move to the lowest of them
         lowest = wide.groupBy("a").agg(F.min("b").alias("low"))
         moved = wide.join(lowest, "a")
-        pairs = (
+        pairs = stored(
             moved.select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .unionByName(lowest.select("a", F.col("low").alias("b"))).where("a != b").distinct().checkpoint()
+            .unionByName(lowest.select("a", F.col("low").alias("b"))).where("a != b").distinct()
         )
         now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from verselab.sources.storage import work_root
+from verselab.llm.stored import stored
 from verselab.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -110,9 +110,8 @@ def plan_mix(documents: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame
     A size is a number of words, 0 for a null text. Sizes are written to the checkpoint folder, as
     several steps read them.
     """
-    work_root(documents.sparkSession)
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = documents.select("doc_id", "source", words.alias("size")).checkpoint()
+    sized = stored(documents.select("doc_id", "source", words.alias("size")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     return sized, choose_copies(sized, targets, seed=seed)
 

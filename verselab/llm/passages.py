@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verselab.llm.arrays import BYTE_CODES, STEP, Texts, as_texts, find_words, mix, pieces
-from verselab.sources.storage import work_root
+from verselab.llm.stored import stored
 
 SHARD_BYTES = 4 << 20
 LOWS = "array<struct<low:long,first:int,last:int>>"
@@ -227,10 +227,9 @@ def repeated_windows(documents: DataFrame, scheme: Scheme, method: Callable[[Tex
     ``documents`` has a whole ``doc_id`` and ``text``, both without nulls; rows that share an id are
     judged together. ``repeats`` lists the runs of such windows by the units they start at.
     """
-    work_root(documents.sparkSession)
     # a copy repeats its original from end to end and adds nothing that the original lacks
-    copies = exact_copies(documents).checkpoint()
-    anchors = shared_anchors(documents, scheme).join(copies, "doc_id", "left_anti").checkpoint()
+    copies = stored(exact_copies(documents))
+    anchors = stored(shared_anchors(documents, scheme).join(copies, "doc_id", "left_anti"))
     # the texts are joined by id three times; Spark shuffles them once and reuses that
     in_question = documents.join(anchors, "doc_id")
     lows = earliest(cut_fragments(in_question, scheme, distinct=True), scheme, method)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verselab.llm.arrays import BYTE_CODES, IS_SPACE, Texts, cover, find_words, ngrams, pieces, segment_hashes
-from verselab.sources.storage import work_root
+from verselab.llm.stored import stored
 from verselab.sources.tables import table_path
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -215,8 +215,7 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``rule`` is the number of the learned rule that rejects the document.
     """
-    work_root(spark)
-    statistics = with_statistics(spark.read.parquet(table_path(data_dir, "documents")), keep=["doc_id"]).checkpoint()
+    statistics = stored(with_statistics(spark.read.parquet(table_path(data_dir, "documents")), keep=["doc_id"]))
     rules = fit_rules(statistics, spark.read.parquet(table_path(data_dir, "labels")))
     return statistics.select(
         "doc_id", *[F.col("statistics")[c].alias(c) for c in COUNTS], base_fails().alias("base_failed"),

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from verselab.llm.arrays import LOWER_WORD_CODES, Texts, as_texts, find_words, mix, ngrams, pieces, runs
 from verselab.llm.components import components
-from verselab.sources.storage import work_root
+from verselab.llm.stored import stored
 from verselab.sources.tables import table_path
 
 BAND_GROWTH = 1.5
 LEVEL_BITS = 6
 BITS_PER_DIFFERENCE = 16
 BUCKET_BLOCK = 2048
+PARTNER_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,13 @@ def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1)
 
 
+def node_hashes(text: np.ndarray, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash of each text's whole set of shingles."""
+    total = np.zeros(len(counts), np.uint64)
+    np.add.at(total, text, mix(shingles))
+    return mix(total + counts.astype(np.uint64))
+
+
 def sketch_bits(band: np.ndarray, like: Likeness) -> np.ndarray:
     return (like.differences(band) * BITS_PER_DIFFERENCE // 64 + 1) * 64
 
@@ -125,9 +133,7 @@ def sketched(documents: DataFrame, like: Likeness, key: str = "doc_id", text: st
             for part, texts in pieces(batch, text):
                 of, shingles = shingle_sets(texts, like.words)
                 n = np.bincount(of, minlength=len(texts))
-                node = np.zeros(len(texts), np.uint64)
-                np.add.at(node, of, mix(shingles))
-                node = mix(node + n.astype(np.uint64))
+                node = node_hashes(of, shingles, n)
                 _, first = np.unique(node, return_index=True)
                 band = like.band(n)
                 joins = np.isin(np.arange(len(texts)), first) & (n > 0)
@@ -150,23 +156,45 @@ def sketched(documents: DataFrame, like: Likeness, key: str = "doc_id", text: st
     return documents.select(key, text).mapInArrow(run, schema)
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose ``texts`` (``node``, ``text``) are really linked."""
+def linked_pairs(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose texts are really linked.
+
+    ``nodes`` names a document of ``documents`` (``doc_id``, ``text``) for each ``node``. The text of
+    ``b`` travels once for about ``PARTNER_BLOCK`` partners, however many it has.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a leading text comes before its partners, possibly in an earlier batch
+        leader, leader_shingles = 0, np.zeros(0, np.uint64)
         for batch in batches:
-            for part, first in pieces(batch, "text_a"):
-                text_a, a = shingle_sets(first, like.words)
-                text_b, b = shingle_sets(as_texts(part.column("text_b")), like.words)
-                a, b = (t.astype(np.uint64) << np.uint64(48) | s for t, s in ((text_a, a), (text_b, b)))
-                shared = np.bincount((np.intersect1d(a, b, assume_unique=True) >> np.uint64(48)).astype(np.int64), minlength=part.num_rows)
-                every = np.bincount(text_a, minlength=part.num_rows) + np.bincount(text_b, minlength=part.num_rows) - shared
-                yield part.filter(pa.array(100 * shared >= like.percent * every)).select(["a", "b"])
-
-    both = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").join(
-        texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"
+            for part, texts in pieces(batch, "text"):
+                of, shingles = shingle_sets(texts, like.words)
+                n = np.bincount(of, minlength=len(texts))
+                node = part.column("node").to_numpy()
+                meant = node_hashes(of, shingles, n).view(np.int64) == node  # not so if documents share an id
+                partner = part.column("partner").to_numpy(zero_copy_only=False)
+                leads = meant & ~partner
+                led_by = np.cumsum(leads)
+                leaders, sizes = np.append(leader, node[leads]), np.append(len(leader_shingles), n[leads])
+                keyed = led_by[of].astype(np.uint64) << np.uint64(48) | shingles
+                known = np.append(leader_shingles, keyed[leads[of]])
+                shared = np.bincount(of[np.isin(keyed, known)], minlength=len(texts))
+                linked = meant & partner & (100 * shared >= like.percent * (n + sizes[led_by] - shared))
+                yield pa.RecordBatch.from_pydict({"a": pa.array(node[linked], pa.int64()), "b": pa.array(leaders[led_by[linked]], pa.int64())})
+                leader = leaders[-1]
+                if leads.any():
+                    leader_shingles = shingles[of == np.flatnonzero(leads)[-1]]
+
+    pairs = stored(pairs)
+    many = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / PARTNER_BLOCK).alias("_blocks")).where("_blocks > 1")
+    block = F.pmod(F.xxhash64("a"), F.coalesce("_blocks", F.lit(1)))
+    both = F.array(F.struct(F.col("a").alias("node"), F.lit(True).alias("partner")), F.struct(F.col("b").alias("node"), F.lit(False).alias("partner")))
+    wanted = pairs.join(many, "b", "left").select(F.xxhash64("b", block).alias("group"), F.inline(both)).distinct()
+    named = stored(wanted.join(nodes, "node"))
+    return (
+        documents.join(named, documents["doc_id"] == named["first_id"]).select("group", "partner", "node", "text")
+        .repartition("group").sortWithinPartitions("group", "partner").mapInArrow(run, "a long, b long")
     )
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long").distinct()
 
 
 def alike_by_sketch(pairs: DataFrame, sketches: DataFrame, like: Likeness) -> DataFrame:
@@ -243,32 +271,28 @@ def link_texts(documents: DataFrame, like: Likeness = Likeness(), key: str = "do
     whatever close pairs are left between components. A null text counts as empty; texts without
     words are linked with nothing. Documents that share a key share its component.
     """
-    work_root(documents.sparkSession)
     # the keys go straight into their shuffle; storing them would take more room than the texts
     sketches_and_keys = sketched(documents, like, key, text)
-    rows = sketches_and_keys.drop("keys").checkpoint()
+    rows = stored(sketches_and_keys.drop("keys"))
     by_key = Window.partitionBy("key")
     in_bucket = sketches_and_keys.select(F.explode("keys").alias("key"), "node").withColumns(
         {"hub": F.min("node").over(by_key), "last": F.max("node").over(by_key)}
     )
-    members = in_bucket.where("hub < last").select("key", "node", "hub").distinct().checkpoint()
-    nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    in_question = members.select("node").distinct().join(nodes, "node")
-    texts = (
-        in_question.join(documents.select(F.col(key).alias("first_id"), text).where(F.col(text).isNotNull()), "first_id")
-        .select("node", F.col(text).alias("text")).checkpoint()
+    members = stored(in_bucket.where("hub < last").select("key", "node", "hub").distinct())
+    nodes = stored(rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id")))
+    texts = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).where("text is not null")
+    sketches = stored(
+        rows.where("length(own_sketch) + length(up_sketch) > 0").join(members.select("node").distinct(), "node", "left_semi")
+        .select("node", "n_shingles", "band", "own_sketch", "up_sketch").dropDuplicates(["node"])
     )
-    sketches = rows.where("length(own_sketch) + length(up_sketch) > 0").join(members.select("node").distinct(), "node", "left_semi").select(
-        "node", "n_shingles", "band", "own_sketch", "up_sketch"
-    ).dropDuplicates(["node"]).checkpoint()
 
     level = F.col("key").bitwiseAND((1 << LEVEL_BITS) - 1).alias("level")
     pairs = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"), level).distinct()
-    links = linked_pairs(alike_by_sketch(pairs, sketches, like), texts, like).checkpoint()
+    links = stored(linked_pairs(alike_by_sketch(pairs, sketches, like), texts, nodes, like))
     for every in (False, True):
         known = components(links)
         placed = members.join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-        links = links.unionByName(linked_pairs(close_pairs(placed, sketches, like, every), texts, like)).checkpoint()
+        links = links.unionByName(stored(linked_pairs(close_pairs(placed, sketches, like, every), texts, nodes, like)))
 
     classes = components(links).join(nodes, "node")
     lowest = classes.groupBy("component").agg(F.min("first_id").alias("_class"))
