@@ -46,14 +46,14 @@ def first_slots(vector: Column | str, k: int | Column) -> Column:
     return F.slice(_col(vector), 1, _k(k))
 
 
-def blend(vectors: Sequence[Column], weights: Sequence[float], k: int | Column) -> Column:
+def blend(vectors: Sequence[Column], weights: Sequence[float | Column], k: int | Column) -> Column:
     """Per class, the weighted sum of the vectors; 0.0 where any vector lacks the class."""
     cols = [_col(v) for v in vectors]
 
     def value(i: Column) -> Column:
         total = None
         for v, w in zip(cols, weights):
-            term = F.lit(float(w)) * F.get(v, i)
+            term = F.lit(w) * F.get(v, i)
             total = term if total is None else total + term
         return F.coalesce(total, F.lit(0.0))
 

@@ -230,7 +230,8 @@ FROM (VALUES ('lyric_corpus', 'artist_name'),
 """
 
 
-def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All songs of both corpora on the core columns; fails naming every column an input lacks."""
     # as stored: with the declared schema a missing column would read as nulls
     C.require_columns({name: read_table_as_read(spark, data_dir, name) for name in ("lyric_corpus", "contributed_songs")})
     return C.merge_corpora(read_table(spark, data_dir, "lyric_corpus"), read_table(spark, data_dir, "contributed_songs"))
@@ -247,7 +248,7 @@ def merge_corpora(spark: SparkSession, data_dir: str, output_path: str | None =
 
     The merge fails once, naming every missing column, if either input lacks a core column.
     """
-    merged = _merged(spark, data_dir)
+    merged = merged_corpus(spark, data_dir)
     path = output_path or storage.new_folder(spark, "merged-corpus")
     csv_io.write_csv(merged, path)
     return csv_io.read_csv(spark, path, MERGED_SCHEMA)
@@ -268,7 +269,7 @@ def merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
         [
             ("lyric_corpus", base, len(base.columns)),
             ("contributed_songs", contributed, len(contributed.columns)),
-            ("merged", _merged(spark, data_dir), len(CORE_COLUMNS)),
+            ("merged", merged_corpus(spark, data_dir), len(CORE_COLUMNS)),
         ]
     )
 
@@ -289,7 +290,7 @@ FROM contributed_songs
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per core column of the merged corpus."""
-    return PR.null_profile(_merged(spark, data_dir))
+    return PR.null_profile(merged_corpus(spark, data_dir))
 
 
 NULL_PROFILE_SQL = f"""
