@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verselab.functions.requests import INVALID_JSON, NO_LYRICS, request_fields
 from verselab.operators import corpus as C
 from verselab.plans import models
 from verselab.plans import requests as RQ
@@ -131,6 +132,53 @@ FROM contributed_songs GROUP BY ALL
 """
 
 
+def request_health(log: DataFrame) -> DataFrame:
+    """Requests, retries and refusals per hour and route; ``log`` has a row for each arrival."""
+    requests = log.groupBy("request_id", "hour", "route", "error").agg(F.count(F.lit(1)).alias("arrivals"))
+    return requests.groupBy("hour", "route").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum(F.col("arrivals") - 1).alias("retries"),
+        F.count_if(F.col("error") == NO_LYRICS).alias("no_lyrics"), F.count_if(F.col("error") == INVALID_JSON).alias("invalid_json"),
+    )
+
+
+def stream_request_health(
+    spark: SparkSession,
+    data_dir: str,
+    sink_path: str | None = None,
+    checkpoint_path: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Requests, retries and refusals of the scoring service per UTC hour and route.
+
+    The stream appends a short row for each arrival exactly once, and the counts are taken from that
+    table. So a retry counts as one however late it comes, and no state has to be kept for it.
+    """
+    sink, checkpoint = _folders(spark, "request-health-stream", sink_path, checkpoint_path)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
+    log = read_stream(spark, data_dir, "score_requests", max_files_per_trigger).select(
+        "request_id", hour.alias("hour"), "route", request_fields()["error"].alias("error")
+    )
+    query = (
+        log.writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(query)
+    return request_health(spark.read.schema(log.schema).parquet(sink))
+
+
+STREAM_REQUEST_HEALTH_SQL = f"""
+SELECT date_trunc('hour', CAST(s.received_at AS TIMESTAMP)) AS hour, s.route, count(DISTINCT request_id) AS requests,
+       count(*) - count(DISTINCT request_id) AS retries,
+       count(DISTINCT request_id) FILTER (WHERE error = 'No lyrics provided') AS no_lyrics,
+       count(DISTINCT request_id) FILTER (WHERE error = 'invalid json') AS invalid_json
+FROM score_requests s JOIN ({RQ.REQUEST_FIELDS_SQL}) USING (request_id) GROUP BY 1, 2
+"""
+
+
 def stream_classify(
     spark: SparkSession,
     data_dir: str,
