@@ -223,9 +223,36 @@ def test_url_rules_and_models(spark):
     assert tuple(found[0])[:2] == ("a.example.net", "/en/1") and tuple(found[6])[:2] == ("", "")
     rng = np.random.default_rng(0)
     made_up = [("".join(rng.choice(list("abcd" if good else "cdef"), 12)), bool(good)) for good in rng.integers(0, 2, 600)]
-    models = url_filter.fit_models(spark.createDataFrame(made_up[:400], "text string, accepted boolean"))
-    scores = models.scores(pa.array([t for t, _ in made_up[400:]]))
-    assert np.mean((scores >= models.threshold) == [good for _, good in made_up[400:]]) > 0.95
+    rows = [(i, t, good if i < 400 else None) for i, (t, good) in enumerate(made_up)]
+    scored = url_filter.with_scores(spark.createDataFrame(rows, "i int, text string, accepted boolean")).cache()
+    threshold = url_filter.best_threshold(scored)
+    assert np.mean([(r.score >= threshold) == made_up[r.i][1] for r in scored.where("i >= 400").collect()]) > 0.95
+
+
+def test_url_scores_equal_exact_counts(spark):
+    rng = np.random.default_rng(2)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz0123456789-/.é"))
+    # made-up URLs with far more contexts than 1 << 16
+    texts = ["".join(rng.choice(letters, 60)) for _ in range(3000)] + ["", "a", None]
+    rows = [(i, t, [True, False, None][i % 3]) for i, t in enumerate(texts)]
+    found = url_filter.with_scores(spark.createDataFrame(rows, "i int, text string, accepted boolean").repartition(3)).collect()
+    assert len(found) == len(texts)
+    places = {r.i: [(b"\xff" * 5 + data)[j:j + 6] for j in range(len(data))] for r in found for data in [(r.text or "").encode()]}
+    both, context = Counter(), Counter()
+    for r in found:
+        if r.accepted is not None and not r.held_out:
+            for gram in places[r.i]:
+                both.update((r.accepted, gram[k:]) for k in range(6))
+                context.update((r.accepted, gram[k:-1]) for k in range(6))
+    for r in found[::40] + [r for r in found if r.i >= 3000]:
+        total = 0.0
+        for gram in places[r.i]:
+            for label, sign in ((True, 1), (False, -1)):
+                p = 1 / 256
+                for k in range(5, -1, -1):
+                    p = (both[label, gram[k:]] + 3 * p) / (context[label, gram[k:-1]] + 3)
+                total += sign * np.log(p)
+        assert r.score == pytest.approx(total / max(len(places[r.i]), 1), abs=1e-9)
 
 
 def test_empty_tables(nothing):

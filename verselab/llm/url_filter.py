@@ -8,7 +8,6 @@ threshold that is calibrated on URLs left out of the counts.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verselab.llm.arrays import STEP, as_texts, mix
+from verselab.llm.arrays import Texts, as_texts, pieces
+from verselab.llm.stored import stored
 from verselab.sources.tables import table_path
 
 ORDERS = 6  # contexts of 0 to 5 characters
-SLOTS = 1 << 16
+START = 0xFF  # no byte of UTF-8
+PART_ROWS = 1024
 SMOOTHING = 3.0
 HELD_OUT = 5  # one URL in five calibrates the threshold
 SCORE_STEP = 0.02
@@ -52,100 +53,123 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return found
 
 
-def contexts(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """For all characters of some texts: the text's number, and for each order the slot of the
-    context and the slot of context and character. Contexts start anew with each text.
+def with_order(gram: Column, order: int) -> Column:
+    """The last ``order + 1`` characters of a gram, marked with their number."""
+    one = 1 << 8 * (order + 1)
+    return gram.bitwiseAND(F.lit(one - 1)).bitwiseOR(F.lit(one)).cast("long")
+
+
+def grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """For all characters of some texts: the text's number, and the character with its longest context.
+
+    A gram holds the characters themselves, eight bits each, below a bit that marks their number.
+    Before the first character of a text stands ``START``.
     """
-    texts = as_texts(column)
-    data = texts.data.astype(np.uint64) + np.uint64(1)
-    text = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
-    place = np.arange(len(data)) - np.repeat(texts.offsets[:-1], np.diff(texts.offsets))
-    before = np.zeros(len(data), np.uint64)
-    of_context, of_both = [], []
-    for order in range(ORDERS):
-        if order:
-            earlier = np.zeros(len(data), np.uint64)
-            earlier[order:] = data[:-order]
-            before = (before + np.where(place >= order, earlier, np.uint64(0))) * STEP
-        of_context.append((mix(before + np.uint64(order)) % np.uint64(SLOTS)).astype(np.int64))
-        of_both.append((mix((before + data) * STEP + np.uint64(order)) % np.uint64(SLOTS)).astype(np.int64))
-    return text, of_context, of_both
-
-
-@dataclass
-class UrlModels:
-    """Counts of contexts and of contexts with their next character: [rejected or accepted, order, slot]."""
-
-    context: np.ndarray
-    both: np.ndarray
-    threshold: float = 0.0
-
-    def scores(self, column: pa.Array) -> np.ndarray:
-        """Log-likelihood difference by character, accepted minus rejected; 0 for an empty text."""
-        text, of_context, of_both = contexts(column)
-        logs = []
-        for label in (0, 1):
-            p = np.full(len(text), 1 / 256)
-            for order in range(ORDERS):
-                p = (self.both[label, order][of_both[order]] + SMOOTHING * p) / (self.context[label, order][of_context[order]] + SMOOTHING)
-            logs.append(np.log(np.minimum(p, 1.0)))
-        total = np.bincount(text, logs[1] - logs[0], minlength=len(column))
-        return total / np.maximum(np.bincount(text, minlength=len(column)), 1)
-
-
-def fit_models(examples: DataFrame) -> UrlModels:
-    """Count both models over all examples and calibrate the threshold.
-
-    ``examples`` has ``text`` and ``accepted``. Counts are summed in each partition before the
-    shuffle. They live in hashed slots, ``2 * 2 * ORDERS * SLOTS`` at most, so the models keep
-    their size however many URLs there are. The threshold gives the best mean of the shares of
-    accepted and rejected held-out URLs judged right; without examples of both kinds, all pass.
+    data = texts.data.astype(np.int64)
+    lengths = np.diff(texts.offsets)
+    place = np.arange(len(data)) - np.repeat(texts.offsets[:-1], lengths)
+    gram = data | 1 << 8 * ORDERS
+    for order in range(1, ORDERS):
+        earlier = np.full(len(data), START)
+        earlier[order:] = data[:-order]
+        gram |= np.where(place >= order, earlier, START) << 8 * order
+    return np.repeat(np.arange(len(texts)), lengths), gram
+
+
+def count_grams(urls: DataFrame) -> DataFrame:
+    """``part``, ``gram`` and how often accepted and rejected texts of the part have it: ``good``, ``bad``.
+
+    ``urls`` has ``part``, ``text`` and ``teaches``: 1 for accepted, -1 for rejected, 0 for neither.
     """
-    marked = examples.where("text is not null and accepted is not null").select(
-        "text", F.col("accepted").cast("int").alias("accepted"), (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0).alias("held_out")
-    )
-    shape = (2, 2, ORDERS, SLOTS)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, np.int64)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            label = batch.column("accepted").to_numpy()
-            text, *slots = contexts(batch.column("text"))
-            for kind in (0, 1):
-                for order in range(ORDERS):
-                    for value in (0, 1):
-                        total[kind, value, order] += np.bincount(slots[kind][order][label[text] == value], minlength=SLOTS)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"slot": pa.array(at, pa.int64()), "n": pa.array(total.ravel()[at], pa.int64())})
-
-    counts = np.zeros(shape, np.float64)
-    found = marked.where("not held_out").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts.ravel()[found["slot"].to_numpy(np.int64)] = found["n"]
-    models = UrlModels(counts[0], counts[1])
+            for rows, texts in pieces(batch, "text"):
+                text, gram = grams(texts)
+                part, teaches = rows.column("part").to_numpy()[text], rows.column("teaches").to_numpy()[text]
+                order = np.lexsort((gram, part))
+                part, gram, teaches = part[order], gram[order], teaches[order]
+                begins = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (gram[1:] != gram[:-1]))[:len(gram)])
+                good, bad = (np.add.reduceat((teaches == sign).astype(np.int64), begins) if len(begins) else begins for sign in (1, -1))
+                yield pa.RecordBatch.from_pydict({"part": part[begins], "gram": gram[begins], "good": good, "bad": bad})
+
+    return urls.select("part", "text", "teaches").mapInArrow(run, "part long, gram long, good long, bad long")
+
+
+def gram_weights(counts: DataFrame) -> DataFrame:
+    """``gram`` and ``weight``: log-likelihood of its last character, accepted minus rejected.
+
+    Each order's share of a character among those that follow a context is smoothed with the share
+    that the next shorter context gives. A key has at most 257 partners in each join, since grams
+    that share a context or an end differ in one character.
+    """
+    sums = [F.sum(c).alias(c) for c in ("good", "bad")]
+    longest = counts.groupBy("gram").agg(*sums)
+    every = stored(
+        longest.select(F.explode(F.array(*[with_order(F.col("gram"), k) for k in range(ORDERS)])).alias("gram"), "good", "bad").groupBy("gram").agg(*sums)
+    )
+    context = F.shiftright("gram", 8).alias("context")
+    totals = every.groupBy(context).agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
+    shares = stored(every.withColumn("context", context).join(totals, "context").drop("context"))
+    known = None
+    for order in range(ORDERS):
+        one = 1 << 8 * (order + 1)
+        rows = shares.where((F.col("gram") >= one) & (F.col("gram") < 2 * one))
+        if known is None:
+            rows = rows.withColumns({"p_good": F.lit(1 / 256), "p_bad": F.lit(1 / 256)})
+        else:
+            rows = rows.withColumn("end", with_order(F.col("gram"), order - 1)).join(known.withColumnRenamed("gram", "end"), "end")
+        known = rows.select("gram", *[
+            ((F.col(c) + SMOOTHING * F.col(f"p_{c}")) / (F.col(f"all_{c}") + SMOOTHING)).alias(f"p_{c}") for c in ("good", "bad")
+        ])
+    return known.select("gram", (F.log("p_good") - F.log("p_bad")).alias("weight"))
+
+
+def with_scores(urls: DataFrame) -> DataFrame:
+    """Add ``score``, the log-likelihood difference by character, and ``held_out``.
+
+    ``urls`` has ``text`` and ``accepted``; rows where ``accepted`` is null teach nothing, nor do those
+    held out. Counts are exact and stay in tables that grow with the URLs. Texts are scored in parts
+    of ``PART_ROWS``, and each part asks once for each of its grams, so that common ones weigh little.
+    An empty or null text has score 0.
+    """
+    held_out = F.coalesce(F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0, F.lit(False))
+    teaches = F.when(F.col("held_out") | F.col("accepted").isNull(), 0).when(F.col("accepted"), 1).otherwise(-1)
+    part = F.floor(F.monotonically_increasing_id() / PART_ROWS)
+    rows = stored(urls.withColumn("held_out", held_out).withColumns({"teaches": teaches, "part": part}))
+    counts = stored(count_grams(rows))
+    weights = counts.select("part", "gram").join(gram_weights(counts), "gram")
+    fields = [f for f in rows.schema.fields if f.name not in ("teaches", "part")]
+
+    def run(part: pa.Table, known: pa.Table) -> pa.Table:
+        text, gram = grams(as_texts(part.column("text")))
+        total = np.zeros(part.num_rows)
+        if len(gram):
+            names, first = np.unique(known.column("gram").to_numpy(), return_index=True)
+            weight = known.column("weight").to_numpy()[first][np.searchsorted(names, gram)]
+            total = np.bincount(text, weight, minlength=part.num_rows)
+        scores = total / np.maximum(np.bincount(text, minlength=part.num_rows), 1)
+        return part.select([f.name for f in fields]).append_column("score", pa.array(scores, pa.float64()))
+
+    schema = T.StructType([*fields, T.StructField("score", T.DoubleType())])
+    return rows.groupBy("part").cogroup(weights.groupBy("part")).applyInArrow(run, schema)
+
+
+def best_threshold(scored: DataFrame) -> float:
+    """The score that gives the best mean of the shares of accepted and rejected held-out URLs judged right.
+
+    Without examples of both kinds, all pass.
+    """
     steps = (
-        with_scores(marked.where("held_out"), models, "text").groupBy(F.round(F.col("score") / SCORE_STEP).cast("int").alias("step"))
-        .agg(F.sum("accepted").alias("good"), F.count(F.lit(1)).alias("n")).orderBy("step").toPandas()
+        scored.where("held_out and accepted is not null").groupBy(F.round(F.col("score") / SCORE_STEP).cast("int").alias("step"))
+        .agg(F.sum(F.col("accepted").cast("int")).alias("good"), F.count(F.lit(1)).alias("n")).orderBy("step").toPandas()
     )
     good, bad = steps["good"].to_numpy(float), (steps["n"] - steps["good"]).to_numpy(float)
     if not good.sum() or not bad.sum():
-        models.threshold = -np.inf
-        return models
+        return -np.inf
     right = (good[::-1].cumsum()[::-1] / good.sum() + np.append(0, bad.cumsum()[:-1]) / bad.sum()) / 2
     best, step = int(right.argmax()), steps["step"].to_numpy(float)
-    models.threshold = float((step[best] + step[max(best - 1, 0)]) / 2 * SCORE_STEP)  # halfway to the next lower score seen
-    return models
-
-
-def with_scores(rows: DataFrame, models: UrlModels, text: str, into: str = "score") -> DataFrame:
-    """Add the score of each text under the models; a null text counts as empty."""
-    shared = rows.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = pa.array(shared.value.scores(batch.column(text)), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, into])
-
-    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField(into, T.DoubleType())]))
+    return float((step[best] + step[max(best - 1, 0)]) / 2 * SCORE_STEP)  # halfway to the next lower score seen
 
 
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,14 +178,12 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     URLs that a rule allows or blocks teach the models, which judge the others. Digits count as 0,
     so that page numbers carry no weight.
     """
-    url = F.col("url")
-    host, path = url_parts(url)
+    host, path = url_parts(F.col("url"))
     pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", host.alias("host"), path.alias("path"))
-    judged = pages.withColumn("found", matching_rule(F.col("host"), F.col("path"))).withColumn(
-        "text", F.translate(F.concat("host", "path"), "123456789", "000000000")
-    )
-    models = fit_models(judged.where("found is not null").select("text", (F.col("found.verdict") == "allow").alias("accepted")))
-    by_model = F.when(F.col("score") >= models.threshold, F.lit("allow")).otherwise(F.lit("block"))
-    return with_scores(judged, models, "text").select(
-        "page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", by_model).alias("verdict"), "score"
+    judged = pages.withColumn("found", matching_rule(F.col("host"), F.col("path"))).select(
+        "page_id", "host", "path", F.col("found.rule").alias("rule"), (F.col("found.verdict") == "allow").alias("accepted"),
+        F.translate(F.concat("host", "path"), "123456789", "000000000").alias("text"),
     )
+    scored = stored(with_scores(judged))
+    allowed = F.coalesce("accepted", F.col("score") >= best_threshold(scored))
+    return scored.select("page_id", "host", "path", "rule", F.when(allowed, "allow").otherwise("block").alias("verdict"), "score")
