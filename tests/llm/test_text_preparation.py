@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from verselab.llm import digests, mixing, packing, quality_rules, sharding, shingle_join, subtrees, suffix_arrays, token_files, url_filter
+from verselab.llm import digests, mixing, packing, passages, quality_rules, sharding, shingle_join, subtrees, suffix_arrays, token_files, url_filter
 from verselab.llm.arrays import as_texts
 from verselab.llm.encoder import WordEncoder
 
@@ -95,6 +95,28 @@ def test_repeated_bytes_equal_brute_force(documents):
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in suffix_arrays.without_repeats(documents).collect()} == expected
 
 
+def test_crowded_anchors_are_split(documents, monkeypatch):
+    monkeypatch.setattr(passages, "GROUP_FRAGMENTS", 2)
+    test_repeated_words_equal_brute_force(documents)
+    test_repeated_bytes_equal_brute_force(documents)
+
+
+def test_no_group_outgrows_a_task(spark, monkeypatch):
+    monkeypatch.setattr(passages, "GROUP_FRAGMENTS", 20)
+    # made-up texts: one phrase that meets other words in each document
+    texts = [" ".join([f"a{i * 7 % 90}", f"b{i}", f"c{i}", f"d{i}", "one phrase that all of them have", f"e{i}", f"f{i}", f"g{i}", f"h{i}"]) for i in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scheme = passages.Scheme(passages.word_units, 9, 5)
+    anchors = passages.shared_anchors(rows, scheme)
+    assert anchors.where("size(crowded) > 0").count() > 200  # elsewhere other words give the anchor
+    windows = passages.cut_fragments(rows.join(anchors, "doc_id"), scheme, "crowded", distinct=True)
+    groups = passages.split_by_prefix(windows, scheme).groupBy("anchor").count().collect()
+    assert sum(r["count"] for r in groups) == windows.select("content").distinct().count() > 300
+    assert max(r["count"] for r in groups) <= 20
+    copies = spark.createDataFrame([(i, texts[0]) for i in range(300)], "doc_id long, text string").coalesce(1)
+    assert passages.shared_anchors(copies, scheme).where("size(crowded) > 0").isEmpty()
+
+
 def test_suffix_array_sorts_all_suffixes():
     rng = np.random.default_rng(3)
     for _ in range(500):

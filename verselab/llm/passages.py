@@ -4,7 +4,8 @@ Texts are sequences of units (bytes or words), and a passage is any window of a
 units. Each window is filed under an anchor: of the short n-grams in it, the one with the lowest
 hash. Equal windows have equal anchors, so only anchors that several documents share matter, and
 consecutive windows with one anchor travel as one fragment. Equal fragments are merged where they
-are cut, so that copies cost the method that sorts the suffixes little.
+are cut, so that copies cost the method that sorts the suffixes little. Where an anchor has more
+fragments than one task should hold, its windows are dealt into groups by ever longer prefixes.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from verselab.llm.arrays import BYTE_CODES, STEP, Texts, as_texts, find_words, m
 from verselab.llm.stored import stored
 
 SHARD_BYTES = 4 << 20
+GROUP_FRAGMENTS = 1 << 15  # most fragments that one anchor or prefix brings into a shard
+FRAGMENTS_AT_ONCE = 1 << 19
 LOWS = "array<struct<low:long,first:int,last:int>>"
 
 
@@ -105,25 +108,40 @@ def fragments(units: Units, scheme: Scheme) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def shared_anchors(documents: DataFrame, scheme: Scheme) -> DataFrame:
-    """``doc_id`` and ``anchors``: the anchors of each document that another one has as well."""
+    """``doc_id``, ``anchors`` and ``crowded``: the anchors of each document that another one has as well.
+
+    Those with more than ``GROUP_FRAGMENTS`` fragments are in ``crowded``. Equal fragments in one batch
+    count once, as they are merged where they are cut.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in pieces(batch, "text"):
                 units = scheme.units(texts)
-                anchor, first, _ = fragments(units, scheme)
+                anchor, first, last = fragments(units, scheme)
                 text = units.text[first]
+                # all windows of a fragment hold its anchor, so the first and the last cover it
+                with np.errstate(over="ignore"):
+                    windows = gram_hashes(units.hash, scheme.window)
+                    kind = windows[first] * STEP + windows[last]
+                fresh = np.zeros(len(first), np.int64)
+                fresh[np.unique(kind, return_index=True)[1]] = 1
                 order = np.lexsort((anchor, text))
-                text, anchor = text[order], anchor[order]
-                new = np.append(True, (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1]))[:len(text)]
+                text, anchor, fresh = text[order], anchor[order], fresh[order]
+                new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1]))[:len(text)])
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)[text[new]]
-                yield pa.RecordBatch.from_pydict({"anchor": pa.array(anchor[new].view(np.int64)), "doc_id": pa.array(ids, pa.int64())})
+                yield pa.RecordBatch.from_pydict({
+                    "n": pa.array(np.add.reduceat(fresh, new) if len(new) else new, pa.int64()), "anchor": pa.array(anchor[new].view(np.int64)), "doc_id": pa.array(ids, pa.int64()),
+                })
 
     by_anchor = Window.partitionBy("anchor")
-    rows = documents.mapInArrow(run, "anchor long, doc_id long").withColumns(
-        {"_low": F.min("doc_id").over(by_anchor), "_high": F.max("doc_id").over(by_anchor)}
+    rows = documents.mapInArrow(run, "n long, anchor long, doc_id long").withColumns(
+        {"_low": F.min("doc_id").over(by_anchor), "_high": F.max("doc_id").over(by_anchor), "_n": F.sum("n").over(by_anchor)}
+    )
+    crowded = F.col("_n") > GROUP_FRAGMENTS
+    return rows.where("_low < _high").groupBy("doc_id").agg(
+        F.collect_list(F.when(~crowded, F.col("anchor"))).alias("anchors"), F.collect_list(F.when(crowded, F.col("anchor"))).alias("crowded")
     )
-    return rows.where("_low < _high").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
 
 def exact_copies(documents: DataFrame) -> DataFrame:
@@ -133,10 +151,12 @@ def exact_copies(documents: DataFrame) -> DataFrame:
     return rows.join(lowest, ["a", "b", "c"]).where("doc_id > _low").select("doc_id").distinct()
 
 
-def cut_fragments(documents: DataFrame, scheme: Scheme, distinct: bool = False) -> DataFrame:
+def cut_fragments(documents: DataFrame, scheme: Scheme, which: str = "anchors", distinct: bool = False) -> DataFrame:
     """The fragments with shared anchors: ``anchor``, ``content``, ``doc_id``, ``start``.
 
-    With ``distinct``, of equal fragments in one batch only that of the lowest document.
+    ``which`` names the column with the anchors to use; for ``crowded`` ones each window is a
+    fragment of its own. With ``distinct``, of equal fragments in one batch only that of the lowest
+    document.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,32 +164,72 @@ def cut_fragments(documents: DataFrame, scheme: Scheme, distinct: bool = False)
             for part, texts in pieces(batch, "text"):
                 units = scheme.units(texts)
                 anchor, first, last = fragments(units, scheme)
-                anchors = part.column("anchors")
-                use = np.isin(anchor, anchors.flatten().to_numpy().view(np.uint64))
+                use = np.isin(anchor, part.column(which).flatten().to_numpy().view(np.uint64))
                 anchor, first, last = anchor[use], first[use], last[use]
-                low, high = units.start[first], units.end[last + scheme.window - 1]
-                data = texts.data.tobytes()
-                content = [data[a:b] for a, b in zip(low, high)]
-                text = units.text[first]
-                ids = part.column("doc_id").to_numpy(zero_copy_only=False)[text]
-                rows = pa.RecordBatch.from_pydict({
-                    "anchor": pa.array(anchor.view(np.int64)), "content": pa.array(content, pa.binary()),
-                    "doc_id": pa.array(ids, pa.int64()), "start": pa.array(first - units.first[text], pa.int64()),
-                })
-                if distinct:
-                    downwards = np.argsort(-ids, kind="stable")
-                    rows = rows.take(pa.array(list({content[i]: i for i in downwards}.values()), pa.int64()))
-                yield rows
+                if which == "crowded":
+                    windows = last - first + 1
+                    anchor = np.repeat(anchor, windows)
+                    first = np.arange(len(anchor)) + np.repeat(first - np.cumsum(windows) + windows, windows)
+                    last = first
+                data, doc_ids = texts.data.tobytes(), part.column("doc_id").to_numpy(zero_copy_only=False)
+                for at in range(0, len(anchor), FRAGMENTS_AT_ONCE):
+                    some = slice(at, at + FRAGMENTS_AT_ONCE)
+                    yield as_rows(units, data, doc_ids, anchor[some], first[some], last[some])
+
+    def as_rows(units: Units, data: bytes, doc_ids: np.ndarray, anchor: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+        content = [data[a:b] for a, b in zip(units.start[first], units.end[last + scheme.window - 1])]
+        text = units.text[first]
+        ids = doc_ids[text]
+        rows = pa.RecordBatch.from_pydict({
+            "anchor": pa.array(anchor.view(np.int64)), "content": pa.array(content, pa.binary()),
+            "doc_id": pa.array(ids, pa.int64()), "start": pa.array(first - units.first[text], pa.int64()),
+        })
+        if distinct:
+            downwards = np.argsort(-ids, kind="stable")
+            rows = rows.take(pa.array(list({content[i]: i for i in downwards}.values()), pa.int64()))
+        return rows
 
     return documents.mapInArrow(run, "anchor long, content binary, doc_id long, start long")
 
 
+def split_by_prefix(windows: DataFrame, scheme: Scheme) -> DataFrame:
+    """Deal single windows into groups that fit: ``anchor``, now the group, ``content`` and ``doc_id``.
+
+    Windows with the same prefix form a group. Where it has more than ``GROUP_FRAGMENTS`` distinct
+    windows, the prefix grows, at most to the whole window, so equal windows always stay together.
+    """
+    lengths = sorted({max(scheme.window * k // 8, 1) for k in range(1, 9)})
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in pieces(batch, "content"):
+                units = scheme.units(texts)
+                with np.errstate(over="ignore"):
+                    prefixes = np.stack([gram_hashes(units.hash, n)[units.first[:-1]] for n in lengths], axis=1)
+                offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(lengths)
+                yield pa.RecordBatch.from_pydict({
+                    "content": part.column("content"), "doc_id": part.column("doc_id"),
+                    "prefixes": pa.ListArray.from_arrays(pa.array(offsets), pa.array(prefixes.ravel().view(np.int64))),
+                })
+
+    merged = windows.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
+    rows = stored(merged.mapInArrow(run, "content binary, doc_id long, prefixes array<long>").withColumn("anchor", F.col("prefixes")[0]))
+    for longer in range(1, len(lengths)):
+        # few groups are too large, as each has many windows
+        large = stored(rows.groupBy("anchor").count().where(F.col("count") > GROUP_FRAGMENTS).select("anchor", F.lit(True).alias("large")))
+        if large.isEmpty():
+            break
+        group = F.when(F.col("large"), F.col("prefixes")[longer]).otherwise(F.col("anchor"))
+        rows = rows.join(F.broadcast(large), "anchor", "left").select("content", "doc_id", "prefixes", group.alias("anchor"))
+    return rows.select("anchor", "content", "doc_id")
+
+
 def earliest(found: DataFrame, scheme: Scheme, method: Callable[[Texts, np.ndarray, Scheme], np.ndarray]) -> DataFrame:
     """For each distinct fragment the lowest document that has each of its windows.
 
     ``method`` gets the fragments of one shard and the lowest document of each, and returns the
-    lowest document for each unit that starts a window. Shards hold whole anchors and about
-    ``SHARD_BYTES``. Gives ``fragment`` and ``lows``: runs of windows with one lowest document.
+    lowest document for each unit that starts a window. Shards hold whole anchors, or groups of a
+    crowded one, and about ``SHARD_BYTES``. Gives ``fragment`` and ``lows``: runs of windows with one lowest document.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +278,7 @@ def earliest(found: DataFrame, scheme: Scheme, method: Callable[[Texts, np.ndarr
         return pa.RecordBatch.from_pydict({"fragment": pa.array(names), "lows": pa.ListArray.from_arrays(pa.array(offsets), runs_)})
 
     rows = found.select("anchor", "doc_id", "content").repartition("anchor").sortWithinPartitions("anchor")
-    return rows.withColumn("fragment", F.xxhash64("content", "anchor")).mapInArrow(run, f"fragment long, lows {LOWS}")
+    return rows.withColumn("fragment", F.xxhash64("content")).mapInArrow(run, f"fragment long, lows {LOWS}")
 
 
 def repeated_windows(documents: DataFrame, scheme: Scheme, method: Callable[[Texts, np.ndarray, Scheme], np.ndarray]) -> DataFrame:
@@ -232,9 +292,15 @@ def repeated_windows(documents: DataFrame, scheme: Scheme, method: Callable[[Tex
     anchors = stored(shared_anchors(documents, scheme).join(copies, "doc_id", "left_anti"))
     # the texts are joined by id three times; Spark shuffles them once and reuses that
     in_question = documents.join(anchors, "doc_id")
-    lows = earliest(cut_fragments(in_question, scheme, distinct=True), scheme, method)
+    kinds, every = cut_fragments(in_question, scheme, distinct=True).select("anchor", "content", "doc_id"), cut_fragments(in_question, scheme)
+    crowded = F.size("crowded") > 0
+    if not anchors.where(crowded).isEmpty():
+        windows = cut_fragments(in_question.where(crowded), scheme, "crowded", distinct=True)
+        kinds = kinds.unionByName(split_by_prefix(windows, scheme))
+        every = every.unionByName(cut_fragments(in_question.where(crowded), scheme, "crowded"))
+    lows = earliest(kinds, scheme, method)
     hits = (
-        cut_fragments(in_question, scheme).select(F.xxhash64("content", "anchor").alias("fragment"), "doc_id", "start").join(lows, "fragment")
+        every.select(F.xxhash64("content").alias("fragment"), "doc_id", "start").join(lows, "fragment")
         .withColumn("lows", F.filter("lows", lambda x: x["low"] < F.col("doc_id"))).where(F.size("lows") > 0)
         .select("doc_id", F.transform("lows", lambda x: F.struct((F.col("start") + x["first"]).alias("first"), (F.col("start") + x["last"]).alias("last"))).alias("runs"))
     )
