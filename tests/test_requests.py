@@ -28,6 +28,17 @@ ROWS = [
     (15, "/api/classify", None, None, '{"lyrics": "\\u00a0\\t", "year": -3}', R.NO_LYRICS, -3),
     (16, "/api/classify", None, None, '{"lyrics": "x", "year": 99999999999}', None, 2025),
     (17, "/api/classify", None, None, None, R.INVALID_JSON, 2025),
+    # made-up bodies with something after or around the object, and one that repeats a key
+    (19, "/api/classify", None, None, '{"lyrics": "a b"},0] xyz', R.INVALID_JSON, 2025),
+    (20, "/api/classify", None, None, '{"lyrics": "a b"} xyz', R.INVALID_JSON, 2025),
+    (21, "/api/classify", None, None, '{"lyrics": "a b"},{"digest": "x"}', R.INVALID_JSON, 2025),
+    (22, "/api/classify", None, None, '{"lyrics": "a b"}]', R.INVALID_JSON, 2025),
+    (23, "/api/classify", None, None, '{"lyrics": "a b", "year": 1, "year": 1990}', None, 1990),
+    (24, "/api/classify", None, None, "{'lyrics': 'a b'}", R.INVALID_JSON, 2025),
+    (25, "/api/classify", None, None, '"{}"', R.INVALID_JSON, 2025),
+    (26, "/api/classify", None, None, "", R.INVALID_JSON, 2025),
+    (27, "/api/classify", None, None, ' {"lyrics": {"a": 1, "a": 2}, "x": {"y": [1, {}]}}\n', R.NO_LYRICS, 2025),
+    (28, "/api/classify", None, None, "{}", R.NO_LYRICS, 2025),
     (18, "/classify", "form wins", "2001", '{"lyrics": "ignored"}', None, 2001),
 ]
 

@@ -1,9 +1,13 @@
 """Validation of logged scoring requests.
 
 A request arrives either as form fields (``lyrics``, ``year``) on ``/classify`` or as a JSON
-body on ``/api/classify``. The body is parsed with ``try_parse_json`` into a VARIANT, which
-keeps the JSON type of every value, so a year sent as the number ``2019.5`` (integer part
-2019) can be told apart from the string ``"2019.5"`` (not an integer, so the default).
+body on ``/api/classify``. The two fields of the body are read as VARIANT, which keeps the JSON
+type of a value, so a year sent as the number ``2019.5`` (integer part 2019) can be told apart from
+the string ``"2019.5"`` (not an integer, so the default).
+
+The parser stops where a value ends and ignores what follows. So the body is parsed as the first of
+two list items, the second of which holds the body's digest: only if exactly that one follows was
+the body one whole object. No body can hold its own digest.
 """
 
 from __future__ import annotations
@@ -19,6 +23,18 @@ INVALID_JSON = "invalid json"
 NO_LYRICS = "No lyrics provided"
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+_LISTED = "array<struct<lyrics:variant,year:variant,digest:string>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_request(body: str) -> Column:
+    """``struct(lyrics, year, digest)`` of a body that is one JSON object, else null.
+
+    Of a repeated key the last value counts; other keys are ignored.
+    """
+    digest = F.md5(F.col(body))
+    listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit(',{"digest":"'), digest, F.lit('"}]')), _LISTED, _STRICT)
+    return F.when((F.size(listed) == 2) & (F.get(listed, F.lit(1))["digest"] == digest), F.get(listed, F.lit(0)))
 
 
 def request_fields(
@@ -35,22 +51,17 @@ def request_fields(
     else null. ``year`` is the integer of a sign-and-digits text (trimmed), the integer part of
     a JSON number, else ``default_year``.
     """
-    # a text after the object would be ignored by the parser, so the body must fill a list's first place
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(",0]")))
-    alone = (F.schema_of_variant(F.variant_get(listed, "$[1]", "variant")) == "BIGINT") & F.variant_get(listed, "$[2]", "variant").isNull()
-    v = F.when(alone, F.variant_get(listed, "$[0]", "variant"))
-    v_type = F.schema_of_variant(v)
-    lyrics_type = F.schema_of_variant(F.variant_get(v, "$.lyrics", "variant"))
-    year_type = F.schema_of_variant(F.variant_get(v, "$.year", "variant"))
+    request = json_request(body)
     is_json = F.col(route) == F.lit(JSON_ROUTE)
-    is_object = F.coalesce(v_type.startswith("OBJECT"), F.lit(False))
+    is_object = request.isNotNull()
 
-    json_lyrics = F.when(lyrics_type == "STRING", F.variant_get(v, "$.lyrics", "string"))
+    year_type = F.schema_of_variant(request["year"])
+    json_lyrics = F.when(F.schema_of_variant(request["lyrics"]) == "STRING", F.variant_get(request["lyrics"], "$", "string"))
     json_year = (
-        F.when(year_type == "STRING", integer_text(F.variant_get(v, "$.year", "string")))
+        F.when(year_type == "STRING", integer_text(F.variant_get(request["year"], "$", "string")))
         .when(
             year_type.isin(*_NUMBER_TYPES) | year_type.startswith("DECIMAL"),
-            F.try_variant_get(v, "$.year", "double").try_cast("int"),
+            F.try_variant_get(request["year"], "$", "double").try_cast("int"),
         )
     )
     text = F.when(is_json, F.when(is_object, json_lyrics)).otherwise(F.col(lyrics))
