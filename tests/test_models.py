@@ -7,21 +7,33 @@ one; a saved and reloaded bundle predicts exactly the same; a stream scores like
 from __future__ import annotations
 
 import json
+import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from verselab.ml.bundle import GenreBundle, MissingModelError
+from verselab.ml.bundle import MODEL_NAMES, GenreBundle, MissingModelError, drawn_rows
 from verselab.plans import models, requests
+from verselab.sources.tables import SCORE_REQUESTS, read_table
 from verselab.streaming import jobs as streams
 
 PRESET = "small"
 
 
 @pytest.fixture(scope="module")
-def bundle(spark, mid_dir):
-    return models.bundle_for(spark, mid_dir, "base", PRESET)
+def base_path(spark, mid_dir):
+    return models.trained_bundle(spark, mid_dir, "base", PRESET)
+
+
+@pytest.fixture(scope="module")
+def merged_path(spark, mid_dir):
+    return models.trained_bundle(spark, mid_dir, "merged", PRESET)
+
+
+@pytest.fixture(scope="module")
+def bundle(base_path):
+    return GenreBundle.load(base_path)
 
 
 def majority_share(df):
@@ -38,8 +50,8 @@ def test_each_model_beats_the_majority_class(spark, mid_dir, bundle, job):
     assert out.where((F.col("prediction") < 0) | (F.col("prediction") > k)).count() == 0
 
 
-def test_probabilities_sum_to_one_and_have_k_plus_one_slots(spark, mid_dir, bundle):
-    out = models.batch_predict(spark, mid_dir, PRESET)
+def test_probabilities_sum_to_one_and_have_k_plus_one_slots(spark, mid_dir, bundle, base_path):
+    out = models.batch_predict(spark, mid_dir, base_path)
     k = bundle.num_classes
     for col in ("rf_probability", "lr_probability"):
         bad = out.where((F.size(col) != k + 1) | (F.abs(F.aggregate(col, F.lit(0.0), lambda a, x: a + x) - 1) > 1e-9))
@@ -57,8 +69,8 @@ def test_training_report_laws(spark, mid_dir):
     assert len({r.test_rows for r in report}) == 1
 
 
-def test_reloaded_bundle_predicts_the_same(spark, mid_dir):
-    out = models.model_bundle_round_trip(spark, mid_dir, PRESET)
+def test_reloaded_bundle_predicts_the_same(spark, mid_dir, base_path):
+    out = models.model_bundle_round_trip(spark, mid_dir, base_path)
     assert out.count() > 0
     assert out.where(~F.col("prediction").eqNullSafe(F.col("reloaded_prediction"))).count() == 0
 
@@ -71,8 +83,8 @@ def test_loading_a_bundle_without_a_model_names_it(spark, mid_dir, bundle, tmp_p
         GenreBundle.load(path)
 
 
-def test_classify_requests_laws(spark, mid_dir):
-    out = requests.classify_requests(spark, mid_dir, PRESET).cache()
+def test_classify_requests_laws(spark, mid_dir, merged_path):
+    out = requests.classify_requests(spark, mid_dir, merged_path).cache()
     assert out.count() == out.select("request_id").distinct().count()
     ok = out.where(F.col("error").isNull())
     sums = ok.select(F.aggregate(F.map_values("ensemble_probabilities"), F.lit(0.0), lambda a, x: a + x).alias("s"))
@@ -81,9 +93,9 @@ def test_classify_requests_laws(spark, mid_dir):
     assert bad.count() == 0
 
 
-def test_json_responses_agree_with_rows(spark, mid_dir):
-    rows = {r.request_id: r for r in requests.classify_requests(spark, mid_dir, PRESET).collect()}
-    for r in requests.request_response_json(spark, mid_dir, PRESET).collect():
+def test_json_responses_agree_with_rows(spark, mid_dir, merged_path):
+    rows = {r.request_id: r for r in requests.classify_requests(spark, mid_dir, merged_path).collect()}
+    for r in requests.request_response_json(spark, mid_dir, merged_path).collect():
         body = json.loads(r.response)
         row = rows[r.request_id]
         if row.error is not None:
@@ -95,24 +107,83 @@ def test_json_responses_agree_with_rows(spark, mid_dir):
             assert body["ensemble_probabilities"] == pytest.approx(dict(row.ensemble_probabilities))
 
 
-def test_stream_classify_equals_batch(spark, mid_dir, tmp_path):
-    batch = requests.classify_requests(spark, mid_dir, PRESET)
+def test_model_probabilities_blend_to_those_of_the_ensemble(spark, mid_dir, merged_path):
+    classified = {r.request_id: r for r in requests.classify_requests(spark, mid_dir, merged_path).where("error is null").collect()}
+    genre = {"random_forest": "rf_genre", "gradient_boosting": "gbt_genre", "logistic_regression": "lr_genre"}
+    weight = {"random_forest": 0.40, "gradient_boosting": 0.35, "logistic_regression": 0.25}
+    blended = {i: dict.fromkeys(r.ensemble_probabilities, 0.0) for i, r in classified.items()}
+    rows = requests.request_model_probabilities(spark, mid_dir, merged_path).collect()
+    assert len(rows) == 3 * len(classified)
+    for r in rows:
+        assert r.prediction == classified[r.request_id][genre[r.model]]
+        assert r.probabilities[r.prediction] == max(r.probabilities.values()) and sum(r.probabilities.values()) <= 1 + 1e-9
+        for g, p in r.probabilities.items():
+            blended[r.request_id][g] += weight[r.model] * p
+    for i, values in blended.items():
+        total = sum(values.values())
+        assert {g: p / total for g, p in values.items()} == pytest.approx(dict(classified[i].ensemble_probabilities), abs=1e-9)
+
+
+def test_compared_bundles(spark, mid_dir, base_path, merged_path):
+    same = requests.compare_bundles(spark, mid_dir, merged_path, merged_path).collect()
+    assert all(r.served_correct == r.candidate_correct == r.both_correct for r in same)
+    predicted = {r.request_id: r.ensemble_prediction for r in requests.classify_requests(spark, mid_dir, merged_path).where("error is null").collect()}
+    reduced = lambda g: "".join(c for c in (g or "").lower() if c not in "-_" and not c.isspace())
+    labels = {r.request_id: reduced(r.genre) for r in read_table(spark, mid_dir, "request_labels").collect() if r.request_id in predicted}
+    found = {r.genre: (r.requests, r.candidate_correct) for r in requests.compare_bundles(spark, mid_dir, base_path, merged_path).collect()}
+    expected = {g: (sum(x == g for x in labels.values()), sum(x == g == reduced(predicted[i]) for i, x in labels.items())) for g in set(labels.values()) - {""}}
+    assert found == expected
+
+
+def test_scoring_needs_a_named_bundle(spark, small_dir, tmp_path):
+    for job in (requests.classify_requests, models.batch_predict, models.evaluate_bundle, streams.stream_classify):
+        with pytest.raises(MissingModelError, match="random_forest, gradient_boosting, logistic_regression, features"):
+            job(spark, small_dir, str(tmp_path / "none"))
+
+
+def test_train_ensemble_reports_the_rows_used(spark, mid_dir, bundle, base_path):
+    report = models.train_ensemble(spark, mid_dir, PRESET, base_path).collect()
+    train = models.base_rows(spark, mid_dir).where("split = 'train' and year is not null").count()
+    assert {(r.model, r.train_rows, r.classes) for r in report} == {(m, train, bundle.num_classes + 1) for m in MODEL_NAMES}
+    assert all(0.3 < r.train_accuracy <= 1 for r in report)
+
+
+def test_bundle_evaluation_counts_unknown_genres_as_wrong(spark, mid_dir, bundle, base_path):
+    report = {r.model: r for r in models.evaluate_bundle(spark, mid_dir, base_path).collect()}
+    rows = models.evaluation_rows(read_table(spark, mid_dir, "contributed_songs"))
+    known = rows.where(F.col("genre").isin(bundle.labels)).count()
+    assert {r.rows for r in report.values()} == {rows.count()} and len(report) == 4
+    assert all(r.accuracy * r.rows <= known and r.weighted_recall == pytest.approx(r.accuracy) for r in report.values())
+
+
+def test_one_model_is_fitted_alone_and_completed_later(spark, small_dir, tmp_path):
+    path = str(tmp_path / "bundle")
+    models.train_logistic(spark, small_dir, PRESET, path)
+    assert GenreBundle.missing(path) == ["random_forest", "gradient_boosting"]
+    models.trained_bundle(spark, small_dir, "base", PRESET, path=path)
+    assert GenreBundle.missing(path) == []
+
+
+def test_training_rows_are_bounded(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("song_id"))
+    few, all_ = drawn_rows(rows, 1_000)
+    assert all_ == 20_000 and 850 < few.count() < 1_150
+    assert few.exceptAll(drawn_rows(rows.repartition(7), 1_000)[0]).count() == 0
+    assert drawn_rows(rows, 20_000)[0].count() == 20_000
+
+
+def test_stream_classify_equals_batch(spark, mid_dir, merged_path, tmp_path):
+    batch = requests.classify_requests(spark, mid_dir, merged_path)
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    stream = streams.stream_classify(spark, mid_dir, PRESET, sink, ckpt)
+    streams.stream_classify(spark, mid_dir, merged_path, sink, ckpt)
     # a second run over the same input with the same checkpoint adds nothing
-    stream = streams.stream_classify(spark, mid_dir, PRESET, sink, ckpt)
+    stream = streams.stream_classify(spark, mid_dir, merged_path, sink, ckpt)
     assert stream.count() == batch.count()
     cols = ["request_id", "error", "year", "ensemble_prediction", "rf_genre", "gbt_genre", "lr_genre"]
     assert stream.select(*cols).exceptAll(batch.select(*cols)).count() == 0
 
 
-def test_stream_classify_ignores_retries_arriving_after_a_restart(spark, mid_dir, tmp_path):
-    import os
-
-    from verselab.sources.tables import SCORE_REQUESTS, read_table
-
-    models.bundle_for(spark, mid_dir, "merged", PRESET)
-    bundle_dir = models.bundle_path(spark, mid_dir, "merged", PRESET)
+def test_stream_classify_repeats_nothing_after_retries_and_replays(spark, mid_dir, merged_path, tmp_path):
     rows = read_table(spark, mid_dir, "score_requests").orderBy("request_id").collect()
     first, second = rows[: len(rows) // 2], rows[len(rows) // 2:]
     # the second delivery repeats ten requests of the first, as retries do
@@ -125,9 +196,16 @@ def test_stream_classify_ignores_retries_arriving_after_a_restart(spark, mid_dir
         spark.createDataFrame(chunk, SCORE_REQUESTS).coalesce(1).write.parquet(staging)
         (part,) = [f for f in os.listdir(staging) if f.endswith(".parquet")]
         os.rename(os.path.join(staging, part), source / f"chunk{i}.parquet")
-        out = streams.stream_classify(spark, str(tmp_path / "requests"), PRESET, sink, ckpt, bundle_path=bundle_dir)
+        out = streams.stream_classify(spark, str(tmp_path / "requests"), merged_path, sink, ckpt)
     distinct = len({r.request_id for r in rows})
     assert out.count() == distinct == out.select("request_id").distinct().count()
+    # a stop after the second batch was stored, before the stream noted it, runs that batch again
+    os.remove(f"{ckpt}/commits/1")
+    os.remove(f"{ckpt}/commits/.1.crc")
+    out = streams.stream_classify(spark, str(tmp_path / "requests"), merged_path, sink, ckpt)
+    assert out.count() == distinct == out.select("request_id").distinct().count()
+    # the stream keeps no state of its own
+    assert not os.path.exists(f"{ckpt}/state")
 
 
 def test_refits_do_not_depend_on_how_the_input_is_partitioned(spark, small_dir):

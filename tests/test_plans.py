@@ -60,13 +60,12 @@ def test_no_python_runs_per_row(spark, small_dir, job):
 
 
 def test_scoring_has_no_python_and_only_the_dedup_shuffle(spark, mid_dir):
-    text = plan(requests.classify_requests(spark, mid_dir, "small"))
+    text = plan(requests.classify_requests(spark, mid_dir, models.trained_bundle(spark, mid_dir, "merged", "small")))
     assert "EvalPython" not in text and "PythonUDF" not in text
     shuffles = re.findall(r"Exchange (hashpartitioning\([^)]*\)|RoundRobinPartitioning|SinglePartition)", text)
     keyed = [s for s in shuffles if s.startswith("hashpartitioning")]
     assert keyed and all(s.startswith("hashpartitioning(request_id") for s in keyed)
     assert "SinglePartition" not in shuffles
-    assert models.bundle_path(spark, mid_dir, "merged", "small")
 
 
 ALL_TABLE_JOBS = [

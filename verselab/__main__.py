@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    python -m verselab JOB DATA_DIR OUTPUT [--preset small]
+    python -m verselab JOB DATA_DIR OUTPUT [--preset small] [--bundle FOLDER]
     spark-submit --py-files verselab.zip verselab/__main__.py JOB DATA_DIR OUTPUT
     python -m verselab --list
 
@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--preset", help="model preset for model jobs (full or small)")
+    parser.add_argument("--bundle", help="folder of the model bundle that a job saves or uses")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -56,9 +57,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; use --list")
     fn = jobs[args.job]
-    kwargs = {}
-    if args.preset and "preset" in inspect.signature(fn).parameters:
-        kwargs["preset"] = args.preset
+    parameters = inspect.signature(fn).parameters
+    kwargs = {k: v for k, v in {"preset": args.preset, "bundle_path": args.bundle}.items() if v and k in parameters}
+    needed = [k for k, p in list(parameters.items())[2:] if p.default is p.empty and k not in kwargs]
+    if needed:
+        parser.error(f"{args.job} needs {', '.join(needed)}; name a bundle with --bundle, or call the job from Python")
     spark = SparkSession.builder.appName(f"verselab-{args.job}").getOrCreate()
     fn(spark, args.data_dir, **kwargs).write.mode("overwrite").parquet(args.output)
     return 0

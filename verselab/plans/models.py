@@ -2,10 +2,10 @@
 
 Two training sets are used: the prepared base corpus (genre labels as exported), and the
 merged corpus of base and contributed songs (genre tags trimmed and lower-cased), which is
-what the production training job fits. A fitted bundle is saved under the work folder, keyed by
-the input files, the model settings and a fingerprint of the feature and model code, so later
-jobs in the same or another process load it instead of fitting again, and a code change never
-reuses an older bundle.
+what the production training job fits. Training jobs save their models in the bundle folder that the
+caller names, or else under the work folder, keyed by the input files, the model settings and a
+fingerprint of the feature and model code; models that the folder already has are not fitted again.
+Jobs that use a bundle take its folder, never train, and name every model that it lacks.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from verselab.functions import probabilities as P
 from verselab.functions.text import strip_ws
 from verselab import __version__
-from verselab.ml.bundle import MODEL_NAMES, PRESETS, GenreBundle, fit_bundle
+from verselab.ml.bundle import MODEL_NAMES, PRESETS, GenreBundle, drawn_rows, fit_bundle
+from verselab.ml.features import FeatureStages
 from verselab.operators import corpus as C
 from verselab.operators import ensemble as E
 from verselab.operators import metrics as M
@@ -32,8 +33,7 @@ from verselab.plans.corpus import prepared_corpus
 from verselab.sources import csv_io, storage
 from verselab.sources.tables import read_table, table_path
 
-_LOADED: dict[str, GenreBundle] = {}
-# jobs started from several threads of one process fit or load each bundle only once
+# jobs started from several threads of one process fit each bundle only once
 _BUNDLE_LOCK = threading.Lock()
 
 
@@ -113,33 +113,27 @@ def balanced_training(train: DataFrame, target: int) -> DataFrame:
     return balanced.withColumn("song_id", key).drop("copy")
 
 
-def bundle_for(
+def trained_bundle(
     spark: SparkSession,
     data_dir: str,
     training_set: str = "base",
     preset: str = "full",
     balance_target: int | None = None,
-) -> GenreBundle:
-    """Load the bundle for these inputs, fitting and saving it first if there is none."""
-    path = bundle_path(spark, data_dir, training_set, preset, balance_target)
+    path: str | None = None,
+    names: tuple[str, ...] = MODEL_NAMES,
+) -> str:
+    """Fit those of the named models that the bundle folder lacks; returns the folder."""
+    path = path or bundle_path(spark, data_dir, training_set, preset, balance_target)
     with _BUNDLE_LOCK:
-        return _LOADED[path] if path in _LOADED else _load_or_fit(spark, data_dir, path, training_set, preset, balance_target)
-
-
-def _load_or_fit(
-    spark: SparkSession, data_dir: str, path: str, training_set: str, preset: str, balance_target: int | None
-) -> GenreBundle:
-    if storage.path_exists(spark, f"{path}/_COMPLETE"):
-        bundle = GenreBundle.load(path)
-    else:
-        rows_fn, _ = TRAINING_SETS[training_set]
-        train = rows_fn(spark, data_dir).where(F.col("split") == "train")
-        if balance_target:
-            train = balanced_training(train, balance_target)
-        bundle = fit_bundle(train, preset)
-        bundle.save(path)
-    _LOADED[path] = bundle
-    return bundle
+        wanted = tuple(GenreBundle.missing(path, names))
+        if wanted:
+            rows_fn, _ = TRAINING_SETS[training_set]
+            train = rows_fn(spark, data_dir).where(F.col("split") == "train")
+            if balance_target:
+                train = balanced_training(train, balance_target)
+            stages = FeatureStages.load(f"{path}/features") if len(wanted) < len(MODEL_NAMES) and storage.path_exists(spark, f"{path}/bundle_meta/weights.json") else None
+            fit_bundle(train, preset, names=wanted, stages=stages).save(path)
+    return path
 
 
 def _labelled_test(spark: SparkSession, data_dir: str, bundle: GenreBundle, training_set: str) -> DataFrame:
@@ -151,24 +145,27 @@ def _labelled_test(spark: SparkSession, data_dir: str, bundle: GenreBundle, trai
 # --- per-model jobs ----------------------------------------------------------------------------
 
 
-def train_random_forest(spark: SparkSession, data_dir: str, preset: str = "full") -> DataFrame:
+def _trained_alone(spark: SparkSession, data_dir: str, preset: str, path: str | None, model: str) -> DataFrame:
+    """Held-out songs scored by one model, which is fitted and saved first if need be."""
+    bundle = GenreBundle.load(trained_bundle(spark, data_dir, "base", preset, path=path, names=(model,)), (model,))
+    return bundle.score(_labelled_test(spark, data_dir, bundle, "base"))
+
+
+def train_random_forest(spark: SparkSession, data_dir: str, preset: str = "full", bundle_path: str | None = None) -> DataFrame:
     """Forest predictions and probabilities for the held-out prepared songs."""
-    bundle = bundle_for(spark, data_dir, "base", preset)
-    scored = bundle.score(_labelled_test(spark, data_dir, bundle, "base"))
+    scored = _trained_alone(spark, data_dir, preset, bundle_path, "random_forest")
     return scored.select("song_id", "label", F.col("rf_prediction").alias("prediction"), F.col("rf_probability").alias("probability"))
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str, preset: str = "full") -> DataFrame:
+def train_boosted_trees(spark: SparkSession, data_dir: str, preset: str = "full", bundle_path: str | None = None) -> DataFrame:
     """One-against-rest boosted-tree predictions and margins for the held-out songs."""
-    bundle = bundle_for(spark, data_dir, "base", preset)
-    scored = bundle.score(_labelled_test(spark, data_dir, bundle, "base"))
+    scored = _trained_alone(spark, data_dir, preset, bundle_path, "gradient_boosting")
     return scored.select("song_id", "label", F.col("gbt_prediction").alias("prediction"), F.col("gbt_margins").alias("margins"))
 
 
-def train_logistic(spark: SparkSession, data_dir: str, preset: str = "full") -> DataFrame:
+def train_logistic(spark: SparkSession, data_dir: str, preset: str = "full", bundle_path: str | None = None) -> DataFrame:
     """Multinomial logistic regression predictions and probabilities for the held-out songs."""
-    bundle = bundle_for(spark, data_dir, "base", preset)
-    scored = bundle.score(_labelled_test(spark, data_dir, bundle, "base"))
+    scored = _trained_alone(spark, data_dir, preset, bundle_path, "logistic_regression")
     return scored.select("song_id", "label", F.col("lr_prediction").alias("prediction"), F.col("lr_probability").alias("probability"))
 
 
@@ -180,10 +177,10 @@ def _long(scored: DataFrame, with_vote: bool) -> DataFrame:
     return M.long_predictions(scored, columns)
 
 
-def train_ensemble(spark: SparkSession, data_dir: str, preset: str = "full") -> DataFrame:
-    """Rows used, classes and training accuracy of each model in the base-corpus bundle."""
-    bundle = bundle_for(spark, data_dir, "base", preset)
-    train = base_rows(spark, data_dir).where((F.col("split") == "train") & F.col("year").isNotNull())
+def train_ensemble(spark: SparkSession, data_dir: str, preset: str = "full", bundle_path: str | None = None) -> DataFrame:
+    """Fit all three models on the base corpus as one bundle; rows used, classes and training accuracy of each."""
+    bundle = GenreBundle.load(trained_bundle(spark, data_dir, "base", preset, path=bundle_path))
+    train, _ = drawn_rows(base_rows(spark, data_dir).where((F.col("split") == "train") & F.col("year").isNotNull()))
     scored = bundle.score(bundle.features.indexer().transform(train))
     report = M.evaluate(_long(scored, with_vote=False), "model")
     return report.select(
@@ -194,11 +191,9 @@ def train_ensemble(spark: SparkSession, data_dir: str, preset: str = "full") ->
     )
 
 
-def batch_predict(spark: SparkSession, data_dir: str, preset: str = "full") -> DataFrame:
+def batch_predict(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
     """Every prepared song with a known year scored by each model of the saved bundle."""
-    bundle = bundle_for(spark, data_dir, "base", preset)
-    rows = prepared_corpus(spark, data_dir).where(F.col("year").isNotNull())
-    scored = bundle.score(rows)
+    scored = GenreBundle.load(bundle_path).score(prepared_corpus(spark, data_dir).where(F.col("year").isNotNull()))
     return scored.select(
         "song_id", "rf_prediction", "gbt_prediction", "lr_prediction", "rf_probability", "lr_probability", "gbt_margins"
     )
@@ -221,9 +216,9 @@ def _genre_predictions(bundle: GenreBundle, rows: DataFrame, as_name: str) -> Da
     return stacked.select("song_id", "_p.model", f"_p.{as_name}")
 
 
-def model_bundle_round_trip(spark: SparkSession, data_dir: str, preset: str = "full") -> DataFrame:
+def model_bundle_round_trip(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
     """Predictions of a bundle and of its copy saved to a new path and loaded back."""
-    bundle = bundle_for(spark, data_dir, "base", preset)
+    bundle = GenreBundle.load(bundle_path)
     path = storage.new_folder(spark, "bundle-copy")
     bundle.save(path)
     reloaded = GenreBundle.load(path)
@@ -243,14 +238,16 @@ def train_and_evaluate(
     preset: str = "full",
     report_path: str | None = None,
     balance_target: int | None = None,
+    bundle_path: str | None = None,
 ) -> DataFrame:
     """The whole training job on the merged corpus, returning the hold-out metrics.
 
     Besides the saved bundle, it writes the label map, each model's confusion matrix, the
-    class distribution and the stage row counts under ``report_path`` (a new work folder by
-    default). With ``balance_target`` the training split (only) is balanced before fitting.
+    class distribution and the row counts of every stage from the two corpora to the splits under
+    ``report_path`` (a new work folder by default). With ``balance_target`` the training split
+    (only) is balanced before fitting.
     """
-    bundle = bundle_for(spark, data_dir, "merged", preset, balance_target)
+    bundle = GenreBundle.load(trained_bundle(spark, data_dir, "merged", preset, balance_target, bundle_path))
     report_root = report_path or storage.new_folder(spark, "training-report")
     scored = bundle.score(_labelled_test(spark, data_dir, bundle, "merged"))
     # the hold-out predictions are scored once and kept as a table; every report reads it
@@ -261,15 +258,27 @@ def train_and_evaluate(
     csv_io.write_csv(bundle.features.label_frame(spark).coalesce(1), f"{report_root}/label_map")
     M.confusion_cells(long, "model").write.mode("overwrite").parquet(f"{report_root}/confusion_matrix")
     rows = merged_rows(spark, data_dir)
-    counts = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     PR.class_distribution(rows).write.mode("overwrite").parquet(f"{report_root}/class_distribution")
-    counts.write.mode("overwrite").parquet(f"{report_root}/stage_counts")
+    training_stages(spark, data_dir).write.mode("overwrite").parquet(f"{report_root}/stage_counts")
     report = M.evaluate(long, "model")
     return report.select(
         "model", F.col("rows").alias("test_rows"), "accuracy", "weighted_precision", "weighted_recall", "f1"
     )
 
 
+def training_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``stage`` and ``rows`` from the two corpora, as loaded, merged and prepared, to the train and test rows.
+
+    The merge keeps every row, so its count is the sum of the two corpora.
+    """
+    splits = merged_rows(spark, data_dir).agg(F.count(F.lit(1)).alias("prepared"), F.count_if(F.col("split") == "train").alias("train"))
+    for name in ("contributed_songs", "lyric_corpus"):
+        splits = splits.withColumn(name, read_table(spark, data_dir, name).agg(F.count(F.lit(1))).scalar())
+    counts = {"merged": F.col("lyric_corpus") + F.col("contributed_songs"), "test": F.col("prepared") - F.col("train")}
+    stages = [F.struct(F.lit(s).alias("stage"), counts.get(s, F.col(s)).alias("rows")) for s in ("lyric_corpus", "contributed_songs", "merged", "prepared", "train", "test")]
+    return splits.select(F.inline(F.array(*stages)))
+
+
 def evaluation_rows(contributed: DataFrame) -> DataFrame:
     """Contributed songs with lyrics and genre, tag normalised, year 0 when unknown."""
     rows = contributed.where(F.col("lyrics").isNotNull() & F.col("genre").isNotNull())
@@ -277,9 +286,9 @@ def evaluation_rows(contributed: DataFrame) -> DataFrame:
     return C.fill_missing_year(rows).select(F.col("entry_id").alias("song_id"), "genre", "lyrics", "year")
 
 
-def evaluate_bundle(spark: SparkSession, data_dir: str, preset: str = "full") -> DataFrame:
-    """Metrics of the saved base-corpus bundle on contributed labelled songs, per model and vote."""
-    bundle = bundle_for(spark, data_dir, "base", preset)
+def evaluate_bundle(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
+    """Metrics of a saved bundle on contributed labelled songs, per model and vote."""
+    bundle = GenreBundle.load(bundle_path)
     rows = evaluation_rows(read_table(spark, data_dir, "contributed_songs"))
     scored = bundle.score(bundle.features.indexer().transform(rows))
     return _evaluate_scored(scored.select("label", "rf_prediction", "gbt_prediction", "lr_prediction"))
@@ -303,18 +312,3 @@ def ensemble_columns(bundle: GenreBundle) -> dict[str, Column]:
         "gbt_genre": F.get(names, F.col("gbt_prediction").cast("int")),
         "lr_genre": F.get(names, F.col("lr_prediction").cast("int")),
     }
-
-
-__all__ = [
-    "MODEL_NAMES",
-    "bundle_for",
-    "bundle_path",
-    "train_random_forest",
-    "train_boosted_trees",
-    "train_logistic",
-    "train_ensemble",
-    "batch_predict",
-    "model_bundle_round_trip",
-    "train_and_evaluate",
-    "evaluate_bundle",
-]

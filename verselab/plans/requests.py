@@ -7,12 +7,13 @@ row-wise transformations with the model bundle loaded once per job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verselab.functions import probabilities as P
 from verselab.functions import requests as R
 from verselab.functions import text
-from verselab.ml.bundle import GenreBundle
+from verselab.ml.bundle import MODEL_NAMES, GenreBundle
 from verselab.plans import models
 from verselab.plans.sql_text import integer_text_sql, trim_sql, word_count_sql
 from verselab.sources.tables import read_table
@@ -27,14 +28,15 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def parsed_requests(requests: DataFrame, default_year: int = R.DEFAULT_YEAR) -> DataFrame:
-    """Adds ``error``, ``text`` (the lyrics to score) and ``year`` (int) to each request."""
+def parsed_requests(requests: DataFrame, default_year: int = R.DEFAULT_YEAR, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``error``, ``text`` (the lyrics to score) and ``year`` (int) of each request, and the columns in ``carry``."""
     fields = R.request_fields(default_year=default_year)
     return requests.withColumn("_req", fields).select(
         "request_id",
         F.col("_req.error").alias("error"),
         F.col("_req.lyrics").alias("text"),
         F.col("_req.year").alias("year"),
+        *carry,
     )
 
 
@@ -116,13 +118,13 @@ FROM ({REQUEST_FIELDS_SQL}) WHERE error IS NULL
 """
 
 
-def classify_parsed(parsed: DataFrame, bundle: GenreBundle) -> DataFrame:
+def classify_parsed(parsed: DataFrame, bundle: GenreBundle, carry: tuple[str, ...] = ()) -> DataFrame:
     """Scores parsed requests in one pass; a request with an error gets only its error.
 
     Rejected requests are scored on empty text and their results nulled afterwards, which
     keeps the plan a single row-wise chain instead of a union of two branches.
     """
-    rows = parsed.select("request_id", "error", "year", F.coalesce("text", F.lit("")).alias("lyrics"))
+    rows = parsed.select("request_id", "error", "year", F.coalesce("text", F.lit("")).alias("lyrics"), *carry)
     scored = bundle.score(rows)
     ok = F.col("error").isNull()
     results = models.ensemble_columns(bundle)
@@ -131,13 +133,55 @@ def classify_parsed(parsed: DataFrame, bundle: GenreBundle) -> DataFrame:
         "error",
         F.when(ok, F.col("year")).alias("year"),
         *[F.when(ok, v).alias(k) for k, v in results.items()],
+        *carry,
     )
 
 
-def classify_requests(spark: SparkSession, data_dir: str, preset: str = "full") -> DataFrame:
+def classify_requests(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
     """Vote, blended probabilities and per-model genres for each distinct logged request."""
-    bundle = models.bundle_for(spark, data_dir, "merged", preset)
-    return classify_parsed(parsed_requests(_requests(spark, data_dir)), bundle)
+    return classify_parsed(parsed_requests(_requests(spark, data_dir)), GenreBundle.load(bundle_path))
+
+
+def request_model_probabilities(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
+    """Each model's genre and its probability for each genre, for every valid distinct request.
+
+    The boosted trees have no probabilities; their winner gets 1. The class for unseen genres is left
+    out, so a model's values may sum to less than 1.
+    """
+    bundle = GenreBundle.load(bundle_path)
+    valid = parsed_requests(_requests(spark, data_dir)).where("error is null")
+    scored = bundle.score(valid.select("request_id", "year", F.col("text").alias("lyrics")))
+    names, k = F.array(*map(F.lit, bundle.labels)), bundle.num_classes
+    values = {"rf": F.col("rf_probability"), "gbt": P.one_hot(F.col("gbt_prediction"), k), "lr": F.col("lr_probability")}
+    found = [
+        F.struct(F.lit(model).alias("model"), F.get(names, F.col(f"{short}_prediction").cast("int")).alias("prediction"), F.map_from_arrays(names, F.slice(own, 1, k)).alias("probabilities"))
+        for model, (short, own) in zip(MODEL_NAMES, values.items())
+    ]
+    return scored.select("request_id", F.inline(F.array(*found)))
+
+
+def reduced_genre(genre: str) -> Column:
+    """A genre without case, whitespace, hyphens and underscores, so that spellings compare equal; null if nothing is left."""
+    return F.nullif(F.regexp_replace(F.lower(genre), f"[{text.WS}_-]", ""), F.lit(""))
+
+
+def compare_bundles(spark: SparkSession, data_dir: str, served_path: str, candidate_path: str) -> DataFrame:
+    """How many listener-labelled requests the served and a candidate bundle get right, per genre.
+
+    Requests with an error or without a usable label are left out.
+    """
+    bundles = {"served": GenreBundle.load(served_path), "candidate": GenreBundle.load(candidate_path)}
+    labels = read_table(spark, data_dir, "request_labels").select("request_id", reduced_genre("genre").alias("_label")).where("_label is not null")
+    rows = parsed_requests(_requests(spark, data_dir)).where("error is null").join(labels, "request_id")
+    rows = rows.select(F.col("_label").alias("label_genre"), "year", F.col("text").alias("lyrics"))
+    for name, bundle in bundles.items():
+        vote = models.ensemble_columns(bundle)["ensemble_prediction"]
+        rows = bundle.score(rows).withColumn("_vote", vote).withColumn(name, F.coalesce(reduced_genre("_vote") == F.col("label_genre"), F.lit(False)))
+        rows = rows.select("label_genre", "year", "lyrics", *[n for n in bundles if n in rows.columns])
+    return rows.groupBy(F.col("label_genre").alias("genre")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("served").alias("served_correct"),
+        F.count_if("candidate").alias("candidate_correct"), F.count_if(F.col("served") & F.col("candidate")).alias("both_correct"),
+    )
 
 
 def response_json(classified: DataFrame) -> DataFrame:
@@ -158,6 +202,6 @@ def response_json(classified: DataFrame) -> DataFrame:
     return classified.select("request_id", status.cast("int").alias("status"), response.alias("response"))
 
 
-def request_response_json(spark: SparkSession, data_dir: str, preset: str = "full") -> DataFrame:
+def request_response_json(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
     """Status code and JSON response for each distinct logged request."""
-    return response_json(classify_requests(spark, data_dir, preset))
+    return response_json(classify_requests(spark, data_dir, bundle_path))

@@ -78,6 +78,14 @@ SCORE_REQUESTS = T.StructType(
     ]
 )
 
+REQUEST_LABELS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("genre", T.StringType()),
+        T.StructField("labelled_at", T.TimestampType()),
+    ]
+)
+
 STORED_PREDICTIONS = T.StructType(
     [
         T.StructField("song_id", T.LongType()),
@@ -99,6 +107,7 @@ SCHEMAS = {
     "contributed_songs": CONTRIBUTED_SONGS,
     "fetched_songs": FETCHED_SONGS,
     "score_requests": SCORE_REQUESTS,
+    "request_labels": REQUEST_LABELS,
     "stored_predictions": STORED_PREDICTIONS,
     "class_labels": CLASS_LABELS,
 }

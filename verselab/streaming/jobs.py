@@ -7,9 +7,10 @@ checkpoint folder, and writes to a sink that gives exactly-once results across r
   micro-batches are already in the table;
 * genre counts are kept in the checkpointed state store; every micro-batch replaces the
   result table with the complete counts, so a replayed batch writes the same table again;
-* requests are made distinct on ``request_id`` with streaming dedup state (a retry arriving
-  much later, even after a restart, is still recognised), then scored with the bundle, which
-  is loaded once per run.
+* scored requests go to a table keyed by ``request_id``: each micro-batch adds the requests that
+  earlier ones have not stored, in a folder of its own that a replay overwrites. A retry repeats
+  its whole row, arrival time included, so only the stored ids of the days in the batch are read,
+  and no state has to be kept however late a retry comes.
 
 The job functions run the stream until the available input is processed (``availableNow``,
 in micro-batches of at most ``max_files_per_trigger`` files when given) and return the sink's
@@ -179,27 +180,53 @@ FROM score_requests s JOIN ({RQ.REQUEST_FIELDS_SQL}) USING (request_id) GROUP BY
 """
 
 
+CLASSIFIED_SCHEMA = (
+    "request_id long, error string, year int, ensemble_prediction string, ensemble_probabilities map<string,double>, "
+    "rf_genre string, gbt_genre string, lr_genre string, batch long, day date"
+)
+
+
+def add_requests(classified: DataFrame, batch_id: int, sink: str) -> None:
+    """Add one micro-batch of scored requests, with their ``day``, to the table at ``sink``.
+
+    Requests that an earlier batch has stored are left out.
+    """
+    spark = classified.sparkSession
+    if batch_id and storage.path_exists(spark, sink):
+        days = [r["day"] for r in classified.select("day").distinct().collect()]
+        stored = spark.read.schema(CLASSIFIED_SCHEMA).parquet(sink).where((F.col("batch") < batch_id) & F.col("day").isin(days))
+        classified = classified.join(stored.select("request_id"), "request_id", "left_anti")
+    classified.write.mode("overwrite").partitionBy("day").parquet(f"{sink}/batch={batch_id}")
+
+
 def stream_classify(
     spark: SparkSession,
     data_dir: str,
-    preset: str = "full",
+    bundle_path: str,
     sink_path: str | None = None,
     checkpoint_path: str | None = None,
-    bundle_path: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Classify logged requests as a stream into a table with one row per request id."""
-    bundle = models.GenreBundle.load(bundle_path) if bundle_path else models.bundle_for(spark, data_dir, "merged", preset)
+    """Classify logged requests as a stream into a table with one row per request id.
+
+    The bundle at ``bundle_path`` is loaded once per run; without it, or without one of its models,
+    nothing is read.
+    """
+    bundle = models.GenreBundle.load(bundle_path)
     sink, checkpoint = _folders(spark, "classify-stream", sink_path, checkpoint_path)
-    requests = read_stream(spark, data_dir, "score_requests", max_files_per_trigger).dropDuplicates(["request_id"])
-    classified = RQ.classify_parsed(RQ.parsed_requests(requests), bundle)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # days since 1970 in UTC, whatever the session's time zone
+        day = F.date_from_unix_date(F.floor(F.coalesce(F.unix_seconds("received_at"), F.lit(0)) / 86400).cast("int"))
+        requests = RQ.distinct_requests(batch).withColumn("day", day)
+        add_requests(RQ.classify_parsed(RQ.parsed_requests(requests, carry=("day",)), bundle, ("day",)), batch_id, sink)
+
     query = (
-        classified.writeStream.format("parquet")
-        .option("path", sink)
+        read_stream(spark, data_dir, "score_requests", max_files_per_trigger)
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     run_available(query)
-    return spark.read.schema(classified.schema).parquet(sink).select(*RQ.CLASSIFY_COLUMNS)
+    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(sink).select(*RQ.CLASSIFY_COLUMNS)
