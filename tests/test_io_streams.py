@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from verselab.plans import contributions, corpus, sampling
+from verselab.plans import contributions, corpus, fetched, sampling
 from verselab.sources import csv_io
 from verselab.sources.tables import CONTRIBUTED_SONGS
 from verselab.streaming import jobs as streams
@@ -26,6 +26,9 @@ AWKWARD = [
     (9, '"'),
     (10, "é 한 दिल"),
     (11, " "),
+    (12, "\x00"),
+    (13, "\x00\x00"),
+    (14, "a\x00"),
 ]
 
 
@@ -159,13 +162,36 @@ def test_command_line_runs_a_job_to_parquet(spark, small_dir, tmp_path):
     assert spark.read.parquet(out).count() == corpus.class_distribution(spark, small_dir).count()
 
 
-def test_merge_and_collection_reports(spark, small_dir):
-    from verselab.plans import fetched
+def test_merge_writes_its_report(spark, small_dir, tmp_path):
+    merged = corpus.merge_corpora(spark, small_dir, str(tmp_path / "merged"), str(tmp_path / "report"))
+    report = {r.stage: r for r in spark.read.parquet(str(tmp_path / "report")).collect()}
+    assert report["merged"].rows == report["lyric_corpus"].rows + report["contributed_songs"].rows == merged.count()
+    assert [report[s].columns for s in ("lyric_corpus", "contributed_songs", "merged")] == [31, 9, 5]
+    nulls = {r.column_name: r.nulls for r in corpus.null_profile(spark, small_dir).collect()}
+    assert report["merged"].nulls == nulls and report["lyric_corpus"].nulls is None
 
-    report = {r.stage: (r.rows, r.columns) for r in corpus.merge_report(spark, small_dir).collect()}
-    assert report["merged"][0] == report["lyric_corpus"][0] + report["contributed_songs"][0]
-    assert report["merged"][1] == 5
-    rows = fetched.collect_artist_songs(spark, small_dir)
-    summary = fetched.collection_summary(rows).first()
+
+def test_collected_songs_come_with_a_summary(spark, small_dir, tmp_path):
+    rows = fetched.collect_artist_songs(spark, small_dir, str(tmp_path / "summary"))
+    summary = spark.read.parquet(str(tmp_path / "summary")).first()
     assert summary.songs == rows.count()
     assert summary.artists == rows.select("artist_name").distinct().count()
+
+
+def test_api_songs_join_the_contributed_corpus(spark, small_dir, tmp_path):
+    path = str(tmp_path / "corpus")
+    contributions.append_contributions(spark, small_dir, path)
+    before = spark.read.parquet(f"{path}/data").count()
+    songs = fetched.collect_api_songs(spark, small_dir, path)
+    stored = spark.read.schema(contributions.APPENDED_SCHEMA).parquet(f"{path}/data")
+    assert stored.count() == before + songs.count() and songs.count() > 0
+    # collecting them again adds nothing
+    assert fetched.collect_api_songs(spark, small_dir, path).count() == songs.count()
+    assert spark.read.parquet(f"{path}/data").count() == stored.count()
+
+
+def test_a_batch_makes_few_files(spark, small_dir, tmp_path):
+    path = str(tmp_path / "corpus")
+    contributions.append_batches(spark, contributed(spark, small_dir).repartition(16), path)
+    folders = [d for d in os.listdir(f"{path}/data") if d.startswith("batch_id=")]
+    assert folders and all(len([f for f in os.listdir(f"{path}/data/{d}") if f.endswith(".parquet")]) == 1 for d in folders)

@@ -44,6 +44,23 @@ def test_class_plan_is_broadcast_to_the_rows(spark, small_dir):
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
+@pytest.mark.parametrize("job", [features.term_counts, features.tf_idf, features.assemble_features])
+def test_terms_are_counted_without_shuffling_songs(spark, small_dir, job):
+    text = plan(job(spark, small_dir))
+    assert "hashpartitioning(term" in text and "hashpartitioning(song_id" not in text
+    assert "TakeOrdered" not in text and "GlobalLimit" not in text
+
+
+def test_balancing_scans_once_for_sizes_and_once_for_rows(spark, small_dir):
+    assert len(scan_lines(plan(sampling.balance_classes(spark, small_dir)))) == 2
+
+
+@pytest.mark.parametrize("job", [fetched.min_words_filter, lambda spark, path: fetched.api_songs(fetched._fetched(spark, path))], ids=["min_words_filter", "api_songs"])
+def test_strict_cleaner_runs_once_per_row(spark, small_dir, job):
+    optimized = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("Contributors[^") == 1
+
+
 JOBS = [
     corpus.prepare_corpus, corpus.dedupe_songs, corpus.quality_report, corpus.stage_counts,
     contributions.clean_strict, contributions.enrich_wide, fetched.extract_year, fetched.collect_artist_songs,

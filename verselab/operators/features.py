@@ -3,7 +3,7 @@
 These are the same features the model bundle feeds to MLlib, expressed as plain rows
 ``(song_id, term, value)`` so they can be inspected, joined and checked without vectors.
 
-Scale notes: term counting explodes tokens and groups by (song, term), which is never skewed;
+Scale notes: a song is one row, so its terms are counted inside the row and never shuffled;
 document frequencies group by term with map-side partial counts, so common words cost a
 partial count per task. The vocabulary is capped (262,144 terms by default) and is the only
 table joined back to the per-song counts.
@@ -55,13 +55,29 @@ class Vocabulary:
     documents: Column  # scalar subquery: N
 
 
+def _once(df: DataFrame, into: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however often later columns use it.
+
+    The optimizer copies an expression into every place that uses it, but never one out of a generator.
+    """
+    return df.select("*", F.explode_outer(F.array(value)).alias(into))
+
+
 def term_occurrences(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """(song_id, *carry, term, count) for every term in a song's filtered tokens."""
-    # explode_outer plus a null filter: a plain explode makes the optimizer add a
-    # "size(tokens) > 0" filter that would tokenise every lyric a second time
-    exploded = docs.select("song_id", *carry, F.explode_outer("filtered_words").alias("term"))
-    exploded = exploded.where(F.col("term").isNotNull())
-    return exploded.groupBy("song_id", *carry, "term").agg(F.count(F.lit(1)).alias("count"))
+    """(song_id, *carry, term, count) for every term in a song's filtered tokens.
+
+    A row's tokens are sorted; a term's count is the distance from its first place to the next term's.
+    """
+    tokens, starts = F.col("_tokens"), F.col("_starts")
+    ordered = _once(docs.select("song_id", *carry, "filtered_words"), "_tokens", F.sort_array("filtered_words")).drop("filtered_words")
+    is_start = lambda i: (i == 0) | (F.get(tokens, i) != F.get(tokens, i - 1))
+    places = F.when(F.size(tokens) > 0, F.sequence(F.lit(0), F.size(tokens) - 1))
+    placed = _once(ordered, "_starts", F.filter(places, is_start))
+    term = F.transform(starts, lambda i, k: F.struct(F.get(tokens, i).alias("term"), (F.coalesce(F.get(starts, k + 1), F.size(tokens)) - i).cast("long").alias("count")))
+    # an outer explode and a filter, as for a plain one the optimizer adds a filter on the array's
+    # size, which would compute the array a second time
+    counted = placed.select("song_id", *carry, F.explode_outer(term).alias("_term"))
+    return counted.where(F.col("_term.term").isNotNull()).select("song_id", *carry, "_term.term", "_term.count")
 
 
 def vocabulary(
@@ -71,13 +87,22 @@ def vocabulary(
     max_df_fraction: float = MAX_DF_FRACTION,
     vocab_size: int = VOCAB_SIZE,
 ) -> Vocabulary:
-    """Terms with min_df <= df <= max_df_fraction * N, at most ``vocab_size`` by total count."""
+    """Terms with min_df <= df <= max_df_fraction * N, at most ``vocab_size`` by total count.
+
+    The cut-off comes from a histogram of the totals, which has a few thousand bins at most: totals
+    below 1000 have one each, larger ones share the three leading digits. Terms in the bin that does
+    not fit as a whole are left out together.
+    """
     n = docs.agg(F.count(F.lit(1))).scalar()
     stats = occurrences.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("count").alias("total"))
     kept = stats.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df_fraction) * n))
-    # a bounded top-k: each task keeps at most vocab_size candidates
-    capped = kept.orderBy(F.desc("total"), F.asc("term")).limit(vocab_size)
-    return Vocabulary(capped, n)
+    digits = F.greatest(F.length(F.col("total").cast("string")) - 3, F.lit(0))
+    binned = kept.withColumn("_bin", (digits * 1000 + F.substring(F.col("total").cast("string"), 1, 3).cast("int")).cast("int"))
+    # the window runs over the bins
+    above = F.sum("terms").over(Window.orderBy(F.desc("_bin")))
+    bins = binned.groupBy("_bin").agg(F.count(F.lit(1)).alias("terms")).withColumn("_above", above)
+    lowest = bins.where(F.col("_above") <= vocab_size).agg(F.min("_bin")).scalar()
+    return Vocabulary(binned.where(F.col("_bin") >= lowest).drop("_bin"), n)
 
 
 def idf(df_col: Column, n: Column) -> Column:

@@ -44,50 +44,38 @@ def balance_plan(df: DataFrame, target: int = DEFAULT_TARGET, label: str = "genr
     )
 
 
-def _with_plan(df: DataFrame, target: int, label: str) -> DataFrame:
+def balance_classes(
+    df: DataFrame, target: int = DEFAULT_TARGET, seed: int = DEFAULT_SEED, label: str = "genre", id_col: str = "song_id", direction: str | None = None
+) -> DataFrame:
+    """Each class drawn towards ``target`` rows; copies of a row are numbered from 1 in column ``copy``.
+
+    With ``f = target / size`` each row appears floor(f) times, plus once more when u < frac(f). So a
+    class of at least ``target`` rows is thinned, and every row of a smaller one stays at least once.
+    ``direction`` (``undersample`` or ``oversample``) keeps only classes of that kind.
+    """
     # one row per class value, so the broadcast side is bounded by the number of classes
-    plan = F.broadcast(balance_plan(df, target, label).select(label, "fraction", "direction"))
-    return df.join(plan, df[label].eqNullSafe(plan[label]), "inner").drop(plan[label])
+    plan = F.broadcast(balance_plan(df, target, label).select(F.col(label).alias("_label"), F.col("fraction").alias("_f")))
+    f = F.col("_f")
+    copies = F.floor(f) + (uniform(seed, "balance", F.col(id_col)) < f - F.floor(f)).cast("int")
+    # a row that is not drawn has an empty list, which explode drops
+    numbers = F.slice(F.sequence(F.lit(1), F.greatest(copies.cast("int"), F.lit(1))), F.lit(1), copies.cast("int"))
+    chosen = {"undersample": f <= 1, "oversample": f > 1, None: F.lit(True)}[direction]
+    planned = df.join(plan, df[label].eqNullSafe(F.col("_label")), "inner").where(chosen)
+    return planned.withColumn("copy", F.explode(numbers)).drop("_label", "_f")
 
 
 def undersample(
     df: DataFrame, target: int = DEFAULT_TARGET, seed: int = DEFAULT_SEED, label: str = "genre", id_col: str = "song_id"
 ) -> DataFrame:
-    """Classes with size >= target: keep each row independently with probability target / size."""
-    planned = _with_plan(df, target, label)
-    u = uniform(seed, "balance", F.col(id_col))
-    return planned.where((F.col("direction") == "undersample") & (u < F.col("fraction"))).drop(
-        "fraction", "direction"
-    )
+    """The balanced rows of the classes with at least ``target`` rows; each row is kept once at most."""
+    return balance_classes(df, target, seed, label, id_col, "undersample").drop("copy")
 
 
 def oversample(
     df: DataFrame, target: int = DEFAULT_TARGET, seed: int = DEFAULT_SEED, label: str = "genre", id_col: str = "song_id"
 ) -> DataFrame:
-    """Classes with size < target: each row appears floor(f) times, plus once more when u < frac(f).
-
-    ``f = target / size``. Every row keeps at least floor(f) copies, so the class total stays
-    within a few rows of the target. Copies are numbered from 1 in column ``copy``.
-    """
-    planned = _with_plan(df, target, label).where(F.col("direction") == "oversample")
-    f = F.col("fraction")
-    u = uniform(seed, "balance", F.col(id_col))
-    copies = F.floor(f).cast("int") + F.when(u < f - F.floor(f), F.lit(1)).otherwise(F.lit(0))
-    return (
-        planned.withColumn("_copies", copies)
-        .where(F.col("_copies") > 0)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .drop("fraction", "direction", "_copies")
-    )
-
-
-def balance_classes(
-    df: DataFrame, target: int = DEFAULT_TARGET, seed: int = DEFAULT_SEED, label: str = "genre", id_col: str = "song_id"
-) -> DataFrame:
-    """Union of the undersampled and oversampled classes; undersampled rows have copy 1."""
-    under = undersample(df, target, seed, label, id_col).withColumn("copy", F.lit(1))
-    over = oversample(df, target, seed, label, id_col)
-    return under.unionByName(over)
+    """The balanced rows of the classes with fewer than ``target`` rows, with the number of each ``copy``."""
+    return balance_classes(df, target, seed, label, id_col, "oversample")
 
 
 def split_column(

@@ -243,14 +243,17 @@ MERGED_SCHEMA = (
 )
 
 
-def merge_corpora(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def merge_corpora(spark: SparkSession, data_dir: str, output_path: str | None = None, report_path: str | None = None) -> DataFrame:
     """UNION ALL of base and contributed corpora, written as headed CSV and read back.
 
-    The merge fails once, naming every missing column, if either input lacks a core column.
+    The merge fails once, naming every missing column, if either input lacks a core column. The rows
+    and columns of both inputs and of the output, and the output's nulls, are written to
+    ``report_path`` (a new work folder by default).
     """
     merged = merged_corpus(spark, data_dir)
     path = output_path or storage.new_folder(spark, "merged-corpus")
     csv_io.write_csv(merged, path)
+    merge_report(spark, data_dir).write.mode("overwrite").parquet(report_path or storage.new_folder(spark, "merge-report"))
     return csv_io.read_csv(spark, path, MERGED_SCHEMA)
 
 
@@ -262,16 +265,18 @@ SELECT 'contributed_songs' AS origin, entry_id AS origin_id, {CORE} FROM contrib
 
 
 def merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and columns of each merge input and of the output (for logs and checks)."""
-    base = read_table(spark, data_dir, "lyric_corpus")
-    contributed = read_table(spark, data_dir, "contributed_songs")
-    return PR.stage_rows(
-        [
-            ("lyric_corpus", base, len(base.columns)),
-            ("contributed_songs", contributed, len(contributed.columns)),
-            ("merged", merged_corpus(spark, data_dir), len(CORE_COLUMNS)),
-        ]
-    )
+    """``rows`` and ``columns`` of each merge input and of the output, and ``nulls`` per column of the output."""
+    inputs = {name: read_table_as_read(spark, data_dir, name) for name in ("lyric_corpus", "contributed_songs")}
+    merged = merged_corpus(spark, data_dir)
+    nulls = F.create_map(*[x for c in CORE_COLUMNS for x in (F.lit(c), F.count_if(F.col(c).isNull()))])
+    # one pass over the merged rows counts both inputs as well
+    counts = merged.agg(*[F.count_if(F.col("origin") == name).alias(name) for name in inputs], F.count(F.lit(1)).alias("merged"), nulls.alias("_nulls"))
+    columns = {name: len(table.columns) for name, table in inputs.items()} | {"merged": len(CORE_COLUMNS)}
+    stages = [
+        F.struct(F.lit(name).alias("stage"), F.col(name).alias("rows"), F.lit(n).alias("columns"), F.when(F.lit(name == "merged"), F.col("_nulls")).alias("nulls"))
+        for name, n in columns.items()
+    ]
+    return counts.select(F.inline(F.array(*stages)))
 
 
 def merge_aligned_corpora(spark: SparkSession, data_dir: str) -> DataFrame:

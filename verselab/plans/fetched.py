@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from verselab.functions import text
 from verselab.operators import corpus as C
+from verselab.plans.contributions import APPENDED_SCHEMA, append_batches
 from verselab.plans.sql_text import clean_footer_sql, clean_strict_sql, extract_year_sql, trim_sql, word_count_sql
 from verselab.sources import storage
 from verselab.sources.tables import read_table
@@ -87,15 +88,22 @@ WHERE lyrics IS NOT NULL AND lyrics <> ''
 """
 
 
+def long_enough(songs: DataFrame, minimum: int = 20) -> DataFrame:
+    """Songs with at least ``minimum`` words before and after strict cleaning.
+
+    Adds ``raw_words``, ``clean_words`` and ``clean_lyrics``.
+    """
+    raw = songs.where(F.col("lyrics").isNotNull()).withColumn("raw_words", text.word_count("lyrics")).where(F.col("raw_words") >= minimum)
+    # the optimizer copies an expression into the filters that use it, but never one out of a
+    # generator, so the cleaner runs once per song; an outer explode adds no filter of its own
+    cleaned = raw.select("*", F.explode_outer(F.array(text.clean_strict("lyrics"))).alias("clean_lyrics"))
+    return cleaned.withColumn("clean_words", text.word_count("clean_lyrics")).where(F.col("clean_words") >= minimum)
+
+
 def min_words_filter(spark: SparkSession, data_dir: str, minimum: int = 20) -> DataFrame:
     """Fetched songs with at least ``minimum`` words before and after strict cleaning."""
-    df = _fetched(spark, data_dir).where(F.col("lyrics").isNotNull())
-    counted = df.select(
-        "fetch_id",
-        text.word_count("lyrics").alias("raw_words"),
-        text.word_count(text.clean_strict("lyrics")).alias("clean_words"),
-    )
-    return counted.where((F.col("raw_words") >= minimum) & (F.col("clean_words") >= minimum))
+    cleaned = long_enough(_fetched(spark, data_dir), minimum)
+    return cleaned.select("fetch_id", "raw_words", "clean_words")
 
 
 MIN_WORDS_FILTER_SQL = f"""
@@ -133,29 +141,38 @@ SELECT fetch_id, artist_name, pageviews, CAST(position AS INTEGER) AS position F
 """
 
 
+FETCHED_BATCH = -1  # the ids of entered batches are positive
 CONTRIBUTED_ROW_COLUMNS = ["fetch_id", "artist_name", "track_name", "release_date", "genre", "lyrics"]
 
 
 def api_songs(fetched: DataFrame, genre_tag: str = " K-pop ", quota: int = 50, as_of_year: int = 2025, minimum: int = 20) -> DataFrame:
     """Contributed-corpus rows from fetched songs: top ``quota`` per artist, length, year, tag."""
-    top = top_per_artist(fetched, quota).where(F.col("lyrics").isNotNull())
-    cleaned = top.withColumn("_clean", text.clean_strict("lyrics"))
-    kept = cleaned.where((text.word_count("lyrics") >= minimum) & (text.word_count("_clean") >= minimum))
+    kept = long_enough(top_per_artist(fetched, quota), minimum)
     return kept.select(
         "fetch_id",
         text.strip_ws("artist_name").alias("artist_name"),
         text.strip_ws("title").alias("track_name"),
         text.strict_year("release_date", as_of_year).alias("release_date"),
         F.lower(text.strip_ws(F.lit(genre_tag))).alias("genre"),
-        F.col("_clean").alias("lyrics"),
+        F.col("clean_lyrics").alias("lyrics"),
     )
 
 
 def collect_api_songs(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Build contributed rows from fetched songs and append them, without dedup, to a table."""
-    path = table_path or storage.new_folder(spark, "api-songs")
-    api_songs(_fetched(spark, data_dir)).write.mode("append").parquet(path)
-    return spark.read.parquet(path).select(*CONTRIBUTED_ROW_COLUMNS)
+    """Build contributed rows from fetched songs and append them, without dedup, to the contributed corpus.
+
+    They form one batch of that table, ``FETCHED_BATCH``, with ``fetch_id`` as the entry's id. Collecting
+    the same fetches again adds nothing.
+    """
+    path = table_path or storage.new_folder(spark, "contributed-corpus")
+    songs = api_songs(_fetched(spark, data_dir))
+    entries = songs.select(
+        F.col("fetch_id").alias("entry_id"), F.lit(FETCHED_BATCH).cast("long").alias("batch_id"),
+        "artist_name", "track_name", F.col("release_date").cast("string"), "genre", "lyrics",
+    )
+    append_batches(spark, entries, path)
+    stored = spark.read.schema(APPENDED_SCHEMA).parquet(f"{path}/data").where(F.col("batch_id") == FETCHED_BATCH)
+    return stored.select(F.col("entry_id").alias("fetch_id"), "artist_name", "track_name", F.col("release_date").cast("int"), "genre", "lyrics")
 
 
 _RANKED_SQL = """
@@ -197,9 +214,15 @@ def artist_songs(fetched: DataFrame, quota: int = 25, genre: str = "K-pop") -> D
     return best.select(*CONTRIBUTED_ROW_COLUMNS)
 
 
-def collect_artist_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """K-pop corpus rows built from fetched songs."""
-    return artist_songs(_fetched(spark, data_dir))
+def collect_artist_songs(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """K-pop corpus rows built from fetched songs.
+
+    The number of songs and artists and the first and last year are written to ``report_path`` (a new
+    work folder by default).
+    """
+    songs = artist_songs(_fetched(spark, data_dir))
+    collection_summary(songs).write.mode("overwrite").parquet(report_path or storage.new_folder(spark, "collected-songs"))
+    return songs
 
 
 COLLECT_ARTIST_SONGS_SQL = f"""

@@ -3,13 +3,15 @@
 Spark's defaults lose information: the writer trims surrounding spaces, and the reader turns
 a quoted empty field into null. Here empty strings are written as ``""`` and nulls as an
 unquoted empty field; on read, a NUL marker stands for null, so the quoted empty field stays
-an empty string. Fields may span lines, so the reader parses quoted newlines; each written
+an empty string. A value of NUL characters only would read as that marker, so it is written with
+one NUL more, which the reader takes off again. Fields may span lines, so the reader parses quoted newlines; each written
 part file is then read by one task, which keeps parallelism equal to the number of parts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WRITE_OPTIONS = {
@@ -31,10 +33,14 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+ONLY_NULS = r"\A\x00+\z"
+
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with headed CSV parts."""
-    writer = df.write.mode("overwrite").options(**WRITE_OPTIONS)
+    texts = [f.name for f in df.schema if f.dataType == T.StringType() and f.name not in (partition_by or [])]
+    marked = df.withColumns({c: F.when(F.col(c).rlike(ONLY_NULS), F.concat(F.col(c), F.lit("\u0000"))).otherwise(F.col(c)) for c in texts})
+    writer = marked.write.mode("overwrite").options(**WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -42,7 +48,9 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read headed CSV with an explicit schema; records may span lines."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    rows = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    texts = [f.name for f in rows.schema if f.dataType == T.StringType()]
+    return rows.withColumns({c: F.when(F.col(c).rlike(ONLY_NULS), F.expr(f"substring(`{c}`, 2)")).otherwise(F.col(c)) for c in texts})
 
 
 LABEL_MAP_SCHEMA = "label_id double, genre string"
