@@ -262,6 +262,18 @@ def close_pairs(members: DataFrame, sketches: DataFrame, like: Likeness, every:
     return rows.repartition("bucket").sortWithinPartitions("bucket", "n_shingles", "node").mapInArrow(run, "a long, b long").distinct()
 
 
+def distinct_buckets(members: DataFrame) -> DataFrame:
+    """The members of one bucket of each level for every set of nodes that meet in some.
+
+    Near copies agree on most of their parts, so most buckets hold the same nodes as another one and
+    would only repeat its pairs. Sets are told apart by their size and two hashes.
+    """
+    names = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"_{i}") for i in range(2)]
+    buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), *names)
+    kept = buckets.groupBy("_n", "_0", "_1", F.col("key").bitwiseAND((1 << LEVEL_BITS) - 1)).agg(F.min("key").alias("key"))
+    return members.join(kept.select("key"), "key", "left_semi")
+
+
 def link_texts(documents: DataFrame, like: Likeness = Likeness(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
@@ -278,7 +290,7 @@ def link_texts(documents: DataFrame, like: Likeness = Likeness(), key: str = "do
     in_bucket = sketches_and_keys.select(F.explode("keys").alias("key"), "node").withColumns(
         {"hub": F.min("node").over(by_key), "last": F.max("node").over(by_key)}
     )
-    members = stored(in_bucket.where("hub < last").select("key", "node", "hub").distinct())
+    members = stored(distinct_buckets(stored(in_bucket.where("hub < last").select("key", "node", "hub").distinct())))
     nodes = stored(rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id")))
     texts = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).where("text is not null")
     sketches = stored(
