@@ -187,6 +187,35 @@ def test_packing_keeps_all_limits():
         assert sum(losses[p.example][p.start + p.length] - losses[p.example][p.start] for p in own) <= 30
 
 
+def test_masked_prompts_bear_no_loss(spark):
+    rng = np.random.default_rng(8)
+    # made-up instructions with long prompts and short answers
+    rows = [(i, "why " * int(rng.integers(0, 400)), "so " * int(rng.integers(0, 200))) for i in range(120)]
+    found = packing.pack_texts(
+        spark.createDataFrame(rows, "doc_id long, prompt string, text string").repartition(1), tokenizer(), limits=packing.Limits(loss_tokens=300), prompt="prompt"
+    ).collect()
+    encode = WordEncoder(tokenizer()).tokenizer.encode
+    masked = {i: len(encode(p, add_special_tokens=False).ids) for i, p, _ in rows}
+    answer = {i: len(encode(t, add_special_tokens=False).ids) + 1 for i, _, t in rows}
+    tokens, bears = Counter(), Counter()
+    for r in found:
+        assert r.doc_tokens == masked[r.doc_id] + answer[r.doc_id]
+        tokens[r.sequence_id] += r.length
+        bears[r.sequence_id] += max(r.start + r.length - masked[r.doc_id], 0) - max(r.start - masked[r.doc_id], 0)
+    assert sum(tokens.values()) == sum(masked.values()) + sum(answer.values())
+    assert max(tokens.values()) <= 2048 and 250 < max(bears.values()) <= 300
+
+
+def test_passages_go_without_touching_the_rest(spark):
+    shared = " ".join(f"s{i}" for i in range(20))
+    texts = [f"first\n\n{shared}", f"  a  b\n{shared}\n\nc\td\n", f"{shared} end", shared]
+    rows = [(i, t, "k", "i", "t", "s") for i, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, kept string, _id string, _text string, _source string")
+    found = {r.doc_id: r for r in subtrees.drop_repeated_passages(documents).collect()}
+    assert [found[i].text for i in range(4)] == [texts[0], "  a  b\nc\td\n", "end", ""]
+    assert all(tuple(r)[2:] == ("k", "i", "t", "s") for r in found.values())
+
+
 def test_token_files_round_trip(spark, documents, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_token_files(documents, path, tokenizer())
@@ -287,6 +316,8 @@ def test_empty_tables(nothing):
 
 
 def test_filters_keep_the_columns(documents):
+    clashing = ["kept", "_id", "_text", "_Statistics", "_source", "_copy", "size", "key", "band"]
+    documents = documents.withColumns({c: F.lit(c) for c in clashing})
     labels = documents.select("doc_id", F.lit(1).alias("quality"))
     for result in (
         quality_rules.keep_good_documents(documents, labels), shingle_join.drop_near_copies(documents),

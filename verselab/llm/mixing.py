@@ -128,7 +128,8 @@ def mix_documents(documents: DataFrame, seed: int = 42) -> DataFrame:
     taken = copies.where("copies > 0").select(
         F.col("source").alias("_source"), F.col("doc_id").alias("_id"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")
     )
-    same = documents["doc_id"].eqNullSafe(F.col("_id")) & documents["source"].eqNullSafe(F.col("_source"))
+    # columns are named through their tables, as documents may have any others
+    same = documents["doc_id"].eqNullSafe(taken["_id"]) & documents["source"].eqNullSafe(taken["_source"])
     return documents.join(taken, same).select(*[documents[c] for c in documents.columns])
 
 

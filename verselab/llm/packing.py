@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from verselab.llm.arrays import pieces
+from verselab.llm.arrays import as_texts, pieces
 from verselab.llm.encoder import word_encoder
 from verselab.sources.tables import table_path
 
@@ -125,9 +126,13 @@ def pack_texts(
     text: str = "text",
     limits: Limits = Limits(),
     end_id: int = END_ID,
+    prompt: str | None = None,
 ) -> DataFrame:
     """Tokenise texts, end each with ``end_id`` and pack all ids; one row for each piece.
 
+    ``prompt`` names a column of text that comes before ``text`` and bears no loss, as in instruction
+    data; then a sequence's limit on loss-bearing tokens counts. Without it all tokens bear loss.
+
     Each partition packs its own rows, so nothing is shuffled, and leaves one sequence that is
     not full. A null text counts as empty and yields the end id alone. Repeated rows are packed as
     often as they occur. ``sequence_id`` holds the partition's number in its upper bits.
@@ -153,20 +158,24 @@ def pack_texts(
             return out
 
         for batch in batches:
-            for part, texts in pieces(batch, text):
+            for part, texts in pieces(batch, "text"):
                 ids, offsets = encoder.encode(texts)
+                masked, masked_offsets = encoder.encode(as_texts(part.column(2))) if prompt else (ids[:0], np.zeros(len(offsets), int))
                 out = []
-                for i, name in enumerate(part.column(key).to_pylist()):
-                    own = np.append(ids[offsets[i]:offsets[i + 1]], np.uint32(end_id)).astype("<u4")
+                for i, name in enumerate(part.column(0).to_pylist()):
+                    before = masked[masked_offsets[i]:masked_offsets[i + 1]]
+                    own = np.concatenate([before, ids[offsets[i]:offsets[i + 1]], [end_id]]).astype("<u4")
                     open_ids[serial] = name, own, len(own)
-                    out += rows(packer.add(serial, len(own)))
+                    loss = np.maximum(np.arange(len(own) + 1) - len(before), 0) if prompt else None
+                    out += rows(packer.add(serial, len(own), loss))
                     serial += 1
                 yield as_batch(out)
         yield as_batch(rows(packer.finish()))
 
     kind = documents.schema[key].dataType.simpleString()
     as_batch = batch_maker(kind)
-    return documents.select(key, text).mapInArrow(run, f"`{key}` {kind}, {PIECES}")
+    columns = [F.col(key).alias("key"), F.col(text).alias("text"), *([F.col(prompt).alias("prompt")] if prompt else [])]
+    return documents.select(*columns).mapInArrow(run, f"key {kind}, {PIECES}").withColumnRenamed("key", key)
 
 
 def batch_maker(kind: str) -> Callable[[list[tuple]], pa.RecordBatch]:

@@ -94,7 +94,7 @@ def with_statistics(documents: DataFrame, text: str = "text", into: str = "stati
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in pieces(batch, "_text"):
+            for part, texts in pieces(batch, into):
                 found = text_statistics(texts)
                 values = pa.StructArray.from_arrays([pa.array(found[c], t) for c, t in zip(COUNTS + SHARES, types)], COUNTS + SHARES)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], values], [*part.schema.names[:-1], into])
@@ -102,7 +102,7 @@ def with_statistics(documents: DataFrame, text: str = "text", into: str = "stati
     fields = [T.StructField(c, T.LongType()) for c in COUNTS] + [T.StructField(c, T.DoubleType()) for c in SHARES]
     chosen = documents.select(*keep)
     schema = T.StructType([*(T.StructField(f.name, f.dataType) for f in chosen.schema.fields), T.StructField(into, T.StructType(fields))])
-    return documents.select(*keep, F.col(text).alias("_text")).mapInArrow(run, schema)
+    return documents.select(*keep, F.col(text).alias(into)).mapInArrow(run, schema)
 
 
 @dataclass(frozen=True)
@@ -206,8 +206,11 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the base limits and the learned rules, with their columns unchanged."""
     known = documents.join(F.broadcast(labels.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(LABELLED_ROWS)), "doc_id", "left_semi")
     rules = fit_rules(with_statistics(known, keep=["doc_id"]), labels)
-    judged = with_statistics(documents, into="_statistics")
-    return judged.where(~base_fails("_statistics") & rejects(rules, "_statistics").isNull()).drop("_statistics")
+    into = "_statistics"
+    while into in (c.lower() for c in documents.columns):
+        into += "_"
+    judged = with_statistics(documents, into=into)
+    return judged.where(~base_fails(into) & rejects(rules, into).isNull()).drop(into)
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:

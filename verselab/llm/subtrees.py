@@ -76,12 +76,13 @@ def lowest_by_subtree(texts: Texts, low: np.ndarray, scheme: Scheme) -> tuple[np
     return lows, found.first
 
 
-def without_repeats(documents: DataFrame, window: int = PASSAGE_WORDS) -> DataFrame:
+def without_repeats(documents: DataFrame, window: int = PASSAGE_WORDS, layout: bool = False) -> DataFrame:
     """``doc_id``, ``n_removed`` and ``kept`` of each document that has a passage of an earlier one.
 
     Every word in a run of ``window`` words that also starts in a document with a smaller
     ``doc_id`` goes; runs are judged on the texts as given. ``kept`` has the other words, joined by
-    single spaces. Null texts and ids have no passages.
+    single spaces, or with ``layout`` the text as it was but for the removed words and the space
+    after each run of them. Null texts and ids have no passages.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,8 +93,15 @@ def without_repeats(documents: DataFrame, window: int = PASSAGE_WORDS) -> DataFr
                     a, b = words.first[i], words.first[i + 1]
                     gone = covered(repeats, window, b - a)
                     removed.append(int(gone.sum()))
-                    left = np.flatnonzero(~gone) + a
-                    kept.append(b" ".join([data[x:y] for x, y in zip(words.start[left], words.end[left])]).decode())
+                    if layout:
+                        # each kept stretch runs to the start of the next removed word
+                        edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
+                        cuts = np.append(words.start[a:b], texts.offsets[i + 1])[edges]
+                        ends = np.concatenate([[texts.offsets[i]], cuts, [texts.offsets[i + 1]]])
+                        kept.append(b"".join(data[x:y] for x, y in zip(ends[::2], ends[1::2])).decode())
+                    else:
+                        left = np.flatnonzero(~gone) + a
+                        kept.append(b" ".join([data[x:y] for x, y in zip(words.start[left], words.end[left])]).decode())
                 yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.string())})
 
     rows = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
@@ -105,13 +113,16 @@ def without_repeats(documents: DataFrame, window: int = PASSAGE_WORDS) -> DataFr
 def drop_repeated_passages(documents: DataFrame, window: int = PASSAGE_WORDS) -> DataFrame:
     """Documents without the passages that an earlier one has; the other columns are unchanged.
 
-    Texts without repeats stay as they are. ``n_chars``, where present, follows the new text.
+    The words that stay keep the line breaks and spaces around them, and texts without repeats stay
+    as they are. ``n_chars``, where present, follows the new text.
     """
-    changed = without_repeats(documents, window).select(F.col("doc_id").alias("_id"), "kept").dropDuplicates(["_id"])
-    joined = documents.join(changed, documents["doc_id"] == F.col("_id"), "left")
-    new = {"text": F.coalesce("kept", documents["text"])}
+    changed = without_repeats(documents, window, layout=True).select(F.col("doc_id").alias("_id"), "kept").dropDuplicates(["_id"])
+    # columns are named through their tables, as documents may have any others
+    kept = changed["kept"]
+    joined = documents.join(changed, documents["doc_id"] == changed["_id"], "left")
+    new = {"text": F.coalesce(kept, documents["text"])}
     if "n_chars" in documents.columns:
-        new["n_chars"] = F.when(F.col("kept").isNotNull(), F.length("kept").cast(documents.schema["n_chars"].dataType)).otherwise(documents["n_chars"])
+        new["n_chars"] = F.when(kept.isNotNull(), F.length(kept).cast(documents.schema["n_chars"].dataType)).otherwise(documents["n_chars"])
     return joined.select(*[new[c].alias(c) if c in new else documents[c] for c in documents.columns])
 
 
