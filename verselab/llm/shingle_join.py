@@ -225,7 +225,7 @@ def alike_by_sketch(pairs: DataFrame, sketches: DataFrame, like: Likeness) -> Da
 def close_pairs(members: DataFrame, sketches: DataFrame, like: Likeness, every: bool) -> DataFrame:
     """Pairs of unconnected nodes in one bucket whose sketches are close enough for a link.
 
-    ``members`` has ``key``, ``node`` and ``component``. With ``every`` off, only pairs that would
+    ``members`` has ``hub``, ``level``, ``node`` and ``component``; hub and level name a bucket. With ``every`` off, only pairs that would
     connect what no closer pair of the bucket connects. Buckets above ``BUCKET_BLOCK`` nodes are
     cut into blocks, and each two blocks are compared in a task of their own.
     """
@@ -248,39 +248,30 @@ def close_pairs(members: DataFrame, sketches: DataFrame, like: Likeness, every:
                 a, b = np.concatenate(found_a), np.concatenate(found_b)
                 yield pa.RecordBatch.from_pydict({"a": pa.array(np.maximum(a, b), pa.int64()), "b": pa.array(np.minimum(a, b), pa.int64())})
 
-    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+    sizes = members.groupBy("hub", "level").agg(F.count(F.lit(1)).alias("_n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
     blocks = F.ceil(F.col("_n") / BUCKET_BLOCK).cast("int")
     mine = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda x: F.struct(F.least(x, F.col("_mine")), F.greatest(x, F.col("_mine"))))
+    # two buckets whose names collide have the same level, so their sketches can be compared
+    bucket = F.xxhash64("hub", "level", "_pair").bitwiseAND(F.lit(-1 << LEVEL_BITS)).bitwiseOR(F.col("level"))
     open_members = (
-        members.join(sizes.where("_low < _high").withColumn("_blocks", blocks), "key")
+        members.join(sizes.where("_low < _high").withColumn("_blocks", blocks), ["hub", "level"])
         .withColumn("_mine", mine).withColumn("_pair", F.explode(others))
-        .select(F.xxhash64("key", "_pair").alias("bucket"), "node", "component", F.col("key").bitwiseAND((1 << LEVEL_BITS) - 1).alias("level"))
+        .select(bucket.alias("bucket"), "node", "component", "level")
     )
     sketch = F.when(F.col("level") == F.col("band"), F.col("own_sketch")).otherwise(F.col("up_sketch"))
     rows = open_members.join(sketches, "node").select("bucket", "node", "component", "n_shingles", sketch.alias("sketch"))
     return rows.repartition("bucket").sortWithinPartitions("bucket", "n_shingles", "node").mapInArrow(run, "a long, b long").distinct()
 
 
-def distinct_buckets(members: DataFrame) -> DataFrame:
-    """The members of one bucket of each level for every set of nodes that meet in some.
-
-    Near copies agree on most of their parts, so most buckets hold the same nodes as another one and
-    would only repeat its pairs. Sets are told apart by their size and two hashes.
-    """
-    names = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"_{i}") for i in range(2)]
-    buckets = members.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), *names)
-    kept = buckets.groupBy("_n", "_0", "_1", F.col("key").bitwiseAND((1 << LEVEL_BITS) - 1)).agg(F.min("key").alias("key"))
-    return members.join(kept.select("key"), "key", "left_semi")
-
-
 def link_texts(documents: DataFrame, like: Likeness = Likeness(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
     The component is the smallest key reachable by links, the document's own included. Equal sets
-    of shingles are one node throughout, so copies cost no pairs. Buckets are resolved in three
-    steps: every node against its bucket's first one; then the closest unconnected pairs; then
-    whatever close pairs are left between components. A null text counts as empty; texts without
+    of shingles are one node throughout, so copies cost no pairs. The lowest node with a part is the
+    part's hub, and a bucket holds all nodes that share a part with their hub: near copies agree on
+    most of their parts, yet meet only once. Buckets are resolved in three steps: every node against
+    its hub; then the closest unconnected pairs; then whatever close pairs are left between components. A null text counts as empty; texts without
     words are linked with nothing. Documents that share a key share its component.
     """
     # the keys go straight into their shuffle; storing them would take more room than the texts
@@ -290,7 +281,8 @@ def link_texts(documents: DataFrame, like: Likeness = Likeness(), key: str = "do
     in_bucket = sketches_and_keys.select(F.explode("keys").alias("key"), "node").withColumns(
         {"hub": F.min("node").over(by_key), "last": F.max("node").over(by_key)}
     )
-    members = stored(distinct_buckets(stored(in_bucket.where("hub < last").select("key", "node", "hub").distinct())))
+    level = F.col("key").bitwiseAND((1 << LEVEL_BITS) - 1).alias("level")
+    members = stored(in_bucket.where("hub < last").select("hub", level, "node").distinct())
     nodes = stored(rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id")))
     texts = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).where("text is not null")
     sketches = stored(
@@ -298,12 +290,11 @@ def link_texts(documents: DataFrame, like: Likeness = Likeness(), key: str = "do
         .select("node", "n_shingles", "band", "own_sketch", "up_sketch").dropDuplicates(["node"])
     )
 
-    level = F.col("key").bitwiseAND((1 << LEVEL_BITS) - 1).alias("level")
-    pairs = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"), level).distinct()
+    pairs = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"), "level")
     links = stored(linked_pairs(alike_by_sketch(pairs, sketches, like), texts, nodes, like))
     for every in (False, True):
         known = components(links)
-        placed = members.join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+        placed = members.join(known, "node", "left").select("hub", "level", "node", F.coalesce("component", "node").alias("component"))
         links = links.unionByName(stored(linked_pairs(close_pairs(placed, sketches, like, every), texts, nodes, like)))
 
     classes = components(links).join(nodes, "node")
