@@ -90,8 +90,8 @@ FROM ({REQUEST_FIELDS_SQL})
 """
 
 
-def framed_requests(parsed: DataFrame) -> DataFrame:
-    """Valid requests shaped like prepared training rows."""
+def framed_requests(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Valid requests shaped like prepared training rows, and the columns in ``carry``."""
     valid = parsed.where(F.col("error").isNull())
     return valid.select(
         "request_id",
@@ -102,6 +102,7 @@ def framed_requests(parsed: DataFrame) -> DataFrame:
         F.col("text").alias("lyrics"),
         "year",
         text.word_count("text").alias("text_length"),
+        *carry,
     )
 
 
