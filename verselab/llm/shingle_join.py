@@ -26,7 +26,7 @@ from verselab.sources.tables import table_path
 
 BAND_GROWTH = 1.5
 LEVEL_BITS = 6
-BITS_PER_DIFFERENCE = 16
+BITS_PER_DIFFERENCE = 6
 BUCKET_BLOCK = 2048
 PARTNER_BLOCK = 64
 
@@ -225,10 +225,12 @@ def alike_by_sketch(pairs: DataFrame, sketches: DataFrame, like: Likeness) -> Da
 def close_pairs(members: DataFrame, sketches: DataFrame, like: Likeness, every: bool) -> DataFrame:
     """Pairs of unconnected nodes in one bucket whose sketches are close enough for a link.
 
-    ``members`` has ``hub``, ``level``, ``node`` and ``component``; hub and level name a bucket. With ``every`` off, only pairs that would
-    connect what no closer pair of the bucket connects. Buckets above ``BUCKET_BLOCK`` nodes are
-    cut into blocks, and each two blocks are compared in a task of their own.
+    ``members`` has ``hub``, ``level``, ``node`` and ``component``; hub and level name a bucket.
+    With ``every`` off, only pairs that would connect what no closer pair of the bucket connects.
+    Buckets above ``BUCKET_BLOCK`` nodes are cut into blocks, and each two blocks are compared in a
+    task of their own.
     """
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in runs(batches, "bucket"):
             node, component, n = (bucket.column(c).to_numpy() for c in ("node", "component", "n_shingles"))
@@ -264,15 +266,29 @@ def close_pairs(members: DataFrame, sketches: DataFrame, like: Likeness, every:
     return rows.repartition("bucket").sortWithinPartitions("bucket", "n_shingles", "node").mapInArrow(run, "a long, b long").distinct()
 
 
+def in_doubt(tried: DataFrame, links: DataFrame) -> DataFrame:
+    """``node``: all nodes among which ``tried`` pairs (``a``, ``b``) may hide a link.
+
+    The closest pairs of each bucket and the links known before together connect all close pairs. So
+    where every tried pair of such a region is connected by real links, no close pair is left.
+    """
+    known, region = components(links), components(links.unionByName(tried))
+    for side in ("a", "b"):
+        tried = tried.join(known.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}")), side, "left")
+    failed = tried.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select(F.col("a").alias("node"))
+    return region.join(region.join(failed, "node").select("component").distinct(), "component", "left_semi").select("node")
+
+
 def link_texts(documents: DataFrame, like: Likeness = Likeness(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
     The component is the smallest key reachable by links, the document's own included. Equal sets
     of shingles are one node throughout, so copies cost no pairs. The lowest node with a part is the
     part's hub, and a bucket holds all nodes that share a part with their hub: near copies agree on
-    most of their parts, yet meet only once. Buckets are resolved in three steps: every node against
-    its hub; then the closest unconnected pairs; then whatever close pairs are left between components. A null text counts as empty; texts without
-    words are linked with nothing. Documents that share a key share its component.
+    most of their parts, yet meet only once. Buckets are resolved in three steps: every node
+    against its hub; then the closest unconnected pairs; then, only around those that proved not to
+    be links, whatever close pairs are left between components. A null text counts as empty; texts
+    without words are linked with nothing. Documents that share a key share its component.
     """
     # the keys go straight into their shuffle; storing them would take more room than the texts
     sketches_and_keys = sketched(documents, like, key, text)
@@ -292,10 +308,15 @@ def link_texts(documents: DataFrame, like: Likeness = Likeness(), key: str = "do
 
     pairs = members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"), "level")
     links = stored(linked_pairs(alike_by_sketch(pairs, sketches, like), texts, nodes, like))
-    for every in (False, True):
-        known = components(links)
-        placed = members.join(known, "node", "left").select("hub", "level", "node", F.coalesce("component", "node").alias("component"))
-        links = links.unionByName(stored(linked_pairs(close_pairs(placed, sketches, like, every), texts, nodes, like)))
+
+    def close(members: DataFrame, every: bool) -> DataFrame:
+        placed = members.join(components(links), "node", "left").select("hub", "level", "node", F.coalesce("component", "node").alias("component"))
+        return stored(close_pairs(placed, sketches, like, every))
+
+    tried = close(members, every=False)
+    links = links.unionByName(stored(linked_pairs(tried, texts, nodes, like)))
+    left = close(members.join(stored(in_doubt(tried, links)), "node", "left_semi"), every=True)
+    links = links.unionByName(stored(linked_pairs(left, texts, nodes, like)))
 
     classes = components(links).join(nodes, "node")
     lowest = classes.groupBy("component").agg(F.min("first_id").alias("_class"))
