@@ -75,6 +75,13 @@ def test_reloaded_bundle_predicts_the_same(spark, mid_dir, base_path):
     assert out.where(~F.col("prediction").eqNullSafe(F.col("reloaded_prediction"))).count() == 0
 
 
+def test_the_round_trip_scores_songs_in_one_pass(spark, mid_dir, base_path):
+    out = models.model_bundle_round_trip(spark, mid_dir, base_path)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan and plan.count("Scan parquet") == 1
+    assert out.count() == 3 * models.batch_predict(spark, mid_dir, base_path).count()
+
+
 def test_loading_a_bundle_without_a_model_names_it(spark, mid_dir, bundle, tmp_path):
     path = str(tmp_path / "bundle")
     bundle.save(path)
