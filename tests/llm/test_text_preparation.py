@@ -325,3 +325,14 @@ def test_filters_keep_the_columns(documents):
     ):
         assert result.dtypes == documents.dtypes
         assert 0 < result.count()
+
+
+def test_texts_without_a_partner_stay_out_of_the_join(spark):
+    documents = spark.range(20_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    for kind in ("long", "string"):
+        named = documents.withColumn("doc_id", F.col("doc_id").cast(kind))
+        wanted = named.where("text % 100 = 7").select("doc_id")
+        found = shingle_join.among(named, wanted)
+        assert found.columns == named.columns and found.join(wanted, "doc_id", "left_semi").count() == 200
+        assert found.count() < 200 + 20_000 / 10
+    assert shingle_join.among(documents, documents.select("doc_id").limit(0)).count() == 0

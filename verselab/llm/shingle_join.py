@@ -29,6 +29,8 @@ LEVEL_BITS = 6
 BITS_PER_DIFFERENCE = 6
 BUCKET_BLOCK = 2048
 PARTNER_BLOCK = 64
+MARKS_PER_ID = 16
+MOST_MARKS = 1 << 27
 
 
 @dataclass(frozen=True)
@@ -156,6 +158,24 @@ def sketched(documents: DataFrame, like: Likeness, key: str = "doc_id", text: st
     return documents.select(key, text).mapInArrow(run, schema)
 
 
+def among(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose ``doc_id`` is in ``wanted``, and a few others.
+
+    A joined table of texts would be shuffled as a whole for the few texts that have a partner. So the
+    wanted ids mark places in a table of bits, and only texts whose id falls on a marked one go on. The
+    table is broadcast: it takes two bytes for each wanted id, and ``MOST_MARKS`` bits at most.
+    """
+    places = min(MOST_MARKS, max(1, wanted.count() * MARKS_PER_ID))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(places)) + 1
+    marks = wanted.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_marks")
+    )
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_marks", (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    marked = F.getbit(byte, at.bitwiseAND(7).cast("int")) == 1
+    return documents.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("_bucket")).where(marked).select(*documents.columns)
+
+
 def linked_pairs(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose texts are really linked.
 
@@ -192,7 +212,8 @@ def linked_pairs(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, like:
     wanted = pairs.join(many, "b", "left").select(F.xxhash64("b", block).alias("group"), F.inline(both)).distinct()
     named = stored(wanted.join(nodes, "node"))
     return (
-        documents.join(named, documents["doc_id"] == named["first_id"]).select("group", "partner", "node", "text")
+        among(documents, named.select(F.col("first_id").alias("doc_id"))).join(named.withColumnRenamed("first_id", "doc_id"), "doc_id")
+        .select("group", "partner", "node", "text")
         .repartition("group").sortWithinPartitions("group", "partner").mapInArrow(run, "a long, b long")
     )
 
